@@ -104,12 +104,16 @@ def with_parsed_links(df: DataFrame, value: str = "value") -> DataFrame:
     )
     staged = staged.select(*cols, source.alias("_source"), parsed, reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return staged.select(
-        *cols,
+    result = F.struct(
         F.when(ok, F.col("_source")).alias("id"),
         F.when(ok, last_wins(parsed)).alias("entries"),
-        "reason",
+        F.col("reason").alias("reason"),
     )
+    # The parse ends in a generator over a one-element array. Catalyst never pushes
+    # a predicate on generator output below the generator, so filters such as
+    # "valid lines only" run on the finished columns: each line is parsed exactly
+    # once, in the tasks that read it, instead of again inside a pushed-down filter.
+    return staged.select(*cols, F.inline(F.array(result)))
 
 
 def last_wins(parsed: Column) -> Column:
@@ -117,12 +121,19 @@ def last_wins(parsed: Column) -> Column:
 
     Sorting on ``(dst, pos)`` puts duplicates next to each other with the last
     one at the end of its run, so an element survives when the next element has a
-    different key. The array is expected to be a materialised column (not an
-    inline expression), since it is referenced from inside the lambda.
+    different key. Each element is paired with the next key by ``zip_with`` against
+    the key array shifted by one (the last element gets null), so no lambda refers
+    back to the array itself: Catalyst may inline ``parsed`` into pushed-down
+    filters, and the cost per line stays linear in its number of entries.
     """
-    n = F.size(parsed)
-    kept = F.filter(parsed, lambda x, i: (i == n - 1) | (F.get(parsed, i + 1)["dst"] != x["dst"]))
-    return F.transform(kept, lambda x: F.struct(x["dst"].alias("dst"), x["cnt"].alias("cnt")))
+    next_keys = F.slice(parsed["dst"], 2, F.greatest(F.size(parsed), F.lit(1)))
+    paired = F.zip_with(
+        parsed,
+        next_keys,
+        lambda x, nxt: F.struct(x["dst"].alias("dst"), x["cnt"].alias("cnt"), nxt.alias("nxt")),
+    )
+    kept = F.filter(paired, lambda z: z["nxt"].isNull() | (z["nxt"] != z["dst"]))
+    return F.transform(kept, lambda z: F.struct(z["dst"].alias("dst"), z["cnt"].alias("cnt")))
 
 
 def entries_to_map(entries: Column) -> Column:

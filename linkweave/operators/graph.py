@@ -46,13 +46,14 @@ def link_edges(records: DataFrame) -> DataFrame:
 def vertex_table(records: DataFrame) -> DataFrame:
     """Every source and neighbour id once, flagged ``dangling`` when it has no out-edge.
 
-    One shuffle produces both the vertex set and the flag: each line contributes its
-    source (with "has links" when its dict is non-empty) and each neighbour (without).
+    One pass over the records and one shuffle produce both the vertex set and the
+    flag: each line emits its source (with "has links" when its dict is non-empty)
+    followed by each neighbour (without), and ``max`` combines them map-side.
     """
-    sources = records.select("id", (F.size("entries") > 0).alias("has_out"))
-    targets = records.select(F.explode("entries.dst").alias("id"), F.lit(False).alias("has_out"))
+    own = F.array(F.struct(F.col("id").alias("id"), (F.size("entries") > 0).alias("has_out")))
+    targets = F.transform("entries", lambda e: F.struct(e["dst"].alias("id"), F.lit(False).alias("has_out")))
     return (
-        sources.unionByName(targets)
+        records.select(F.inline(F.concat(own, targets)))
         .groupBy("id")
         .agg(F.max("has_out").alias("has_out"))
         .select("id", (~F.col("has_out")).alias("dangling"))

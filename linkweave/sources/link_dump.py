@@ -22,7 +22,22 @@ def table_path(folder: str, name: str) -> str:
 
 def read_link_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``link_lines`` table with its explicit three-column schema."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, "link_lines"))
+    lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, "link_lines"))
+    return spread_lines(spark, lines)
+
+
+def spread_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Spread raw lines over all cores when the scan yields fewer splits than cores.
+
+    Parsing is the CPU-heavy step of every job. A dump stored as a few large,
+    unsplittable row groups would be parsed by a handful of tasks; such a dump is
+    redistributed round-robin first. A dump of many files or row groups already
+    gives at least one split per core and is left as scanned (no shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
