@@ -60,6 +60,40 @@ def vertex_table(records: DataFrame) -> DataFrame:
     )
 
 
+def graph_rows(records: DataFrame) -> DataFrame:
+    """``src, dst, weight`` summed over all lines, plus one ``(src, null, null)`` row per
+    source whose lines carry no link at all.
+
+    This one aggregation holds the whole graph: :func:`edges_from_rows` and
+    :func:`vertices_from_rows` derive both tables from it, so a job that stores the
+    graph parses the dump once.
+    """
+    return (
+        records.select(F.col("id").alias("src"), F.inline_outer("entries"))
+        .groupBy("src", "dst")
+        .agg(F.sum("cnt").alias("weight"))
+    )
+
+
+def edges_from_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("dst").isNotNull())
+
+
+def vertices_from_rows(rows: DataFrame) -> DataFrame:
+    """Vertices with dangling flags from :func:`graph_rows` (one shuffle of ids)."""
+    ends = F.array(
+        F.struct(F.col("src").alias("id"), F.col("dst").isNotNull().alias("has_out")),
+        F.struct(F.col("dst").alias("id"), F.lit(False).alias("has_out")),
+    )
+    return (
+        rows.select(F.inline(ends))
+        .filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max("has_out").alias("has_out"))
+        .select("id", (~F.col("has_out")).alias("dangling"))
+    )
+
+
 def source_vertices(records: DataFrame) -> DataFrame:
     """Only ids that have a record of their own (empty dicts included)."""
     return records.select("id").distinct()
@@ -128,11 +162,16 @@ def adjacency_matrix(graph: LinkGraph) -> DataFrame:
 
 
 def transition_matrix(graph: LinkGraph) -> DataFrame:
-    """``prob = weight / W(src)`` for every edge; dangling rows are all zero (absent)."""
-    totals = graph.edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    return graph.edges.join(totals, "src").select(
-        "src", "dst", (F.col("weight") / F.col("total")).alias("prob")
-    )
+    """``prob = weight / W(src)`` for every edge; dangling rows are all zero (absent).
+
+    Built by the same salted plan as the PageRank transitions, so a source with
+    millions of out-edges is joined to its total through a size-checked broadcast
+    instead of one shuffle partition.
+    """
+    from linkweave.operators.propagation import build_transitions
+
+    table = build_transitions(graph.edges, weighted=True).table
+    return table.select("src", "dst", F.col("p").alias("prob"))
 
 
 def out_degree(graph: LinkGraph) -> DataFrame:

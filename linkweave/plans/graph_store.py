@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from linkweave.operators.graph import LinkGraph
+from pyspark.sql import DataFrame
+
+from linkweave.operators.graph import LinkGraph, edges_from_rows, graph_rows, vertices_from_rows
 from linkweave.session import new_run_dir
 
 
@@ -31,3 +33,18 @@ def materialize_graph(spark: SparkSession, graph: LinkGraph, folder: str | None
     folder = folder or new_run_dir(spark, "graph")
     write_graph(graph, folder)
     return read_graph(spark, folder)
+
+
+def write_graph_from_records(spark: SparkSession, records: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Parse once: store the aggregated graph rows, then derive ``edges`` and ``vertices`` from them."""
+    graph_rows(records).write.mode(mode).parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    edges_from_rows(rows).write.mode(mode).parquet(f"{folder}/edges")
+    vertices_from_rows(rows).write.mode(mode).parquet(f"{folder}/vertices")
+
+
+def materialize_records(spark: SparkSession, records: DataFrame, folder: str | None = None) -> LinkGraph:
+    """Build the graph of parsed records into a fresh work folder (unless given) and read it back."""
+    folder = folder or new_run_dir(spark, "graph")
+    write_graph_from_records(spark, records, folder)
+    return read_graph(spark, folder)

@@ -26,8 +26,8 @@ SAMPLE_SEED = 42
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return link_dump.read_link_lines(spark, folder)
+def _lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return link_dump.read_link_lines(spark, folder, spread)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,17 +48,17 @@ def _titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_line_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of lines in the dump (valid, invalid, empty and repeated alike)."""
-    return _lines(spark, folder).agg(F.count("*").alias("n"))
+    return _lines(spark, folder, spread=False).agg(F.count("*").alias("n"))
 
 
 def head_lines(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` lines of the dump by line number, in ascending order."""
-    return _lines(spark, folder).orderBy("line_no").limit(n)
+    return _lines(spark, folder, spread=False).orderBy("line_no").limit(n)
 
 
 def split_tsv_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw line split on TAB into untyped text fields."""
-    return link_dump.split_tsv_fields(_lines(spark, folder))
+    return link_dump.split_tsv_fields(_lines(spark, folder, spread=False))
 
 
 def parse_adjacency_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,9 +297,9 @@ def rank_mass(spark: SparkSession, folder: str, alpha: float = 0.15) -> DataFram
 
 
 def _materialized_graph(spark: SparkSession, folder: str, run_dir: str | None = None) -> g.LinkGraph:
-    from linkweave.plans.graph_store import materialize_graph
+    from linkweave.plans.graph_store import materialize_records
 
-    return materialize_graph(spark, load_graph(spark, folder), run_dir)
+    return materialize_records(spark, _records(spark, folder), run_dir)
 
 
 def pagerank(spark: SparkSession, folder: str, steps: int = 10, alpha: float = 0.15) -> DataFrame:

@@ -20,10 +20,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_link_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``link_lines`` table with its explicit three-column schema."""
+def read_link_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """Read the ``link_lines`` table with its explicit three-column schema.
+
+    With ``spread`` (for jobs that parse the lines) a dump of few splits is first
+    spread over all cores; reports that only count or show raw lines skip it.
+    """
     lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, "link_lines"))
-    return spread_lines(spark, lines)
+    return spread_lines(spark, lines) if spread else lines
 
 
 def spread_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
