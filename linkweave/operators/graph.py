@@ -197,3 +197,19 @@ def init_graph(graph: LinkGraph, n_nodes: int) -> DataFrame:
         "neighbors",
         F.size("neighbors").cast("bigint").alias("out_degree"),
     )
+
+
+def reciprocal_links(graph: LinkGraph) -> DataFrame:
+    """Mutual pairs ``a < b`` with edges both ways: ``a, b, weight_ab, weight_ba``.
+
+    Each edge is keyed by its unordered pair, so the join partitions on the pair
+    itself: a hub's edges spread over all tasks, and self-loops are dropped.
+    """
+    e = graph.edges.filter(F.col("src") != F.col("dst"))
+    forward = e.filter(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("weight_ab")
+    )
+    backward = e.filter(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("a"), F.col("src").alias("b"), F.col("weight").alias("weight_ba")
+    )
+    return forward.join(backward, ["a", "b"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkweave.operators import graph as g
 from linkweave.operators import pagerank as pr
 from linkweave.operators import stats
-from linkweave.operators.titles import attach_titles, page_index
+from linkweave.operators.titles import attach_titles, page_index, title_coverage
 from linkweave.sources import link_dump
 
 TOP_DEGREE = 10
@@ -105,6 +105,16 @@ def named_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return attach_titles(vertices, _titles(spark, folder)).select("id", "title")
 
 
+def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct pages that link to each other, with the link counts both ways."""
+    return g.reciprocal_links(load_graph(spark, folder))
+
+
+def title_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertices with and without a title in the page index, and index ids outside the graph."""
+    return title_coverage(load_graph(spark, folder).vertex_ids(), _titles(spark, folder))
+
+
 def adjacency_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's distinct out-neighbours in ascending order."""
     return g.adjacency_list(load_graph(spark, folder))

@@ -293,3 +293,22 @@ LINK_GRAPH_MARKOV_TRACE_SQL = GRAPH_CTES + ", " + _random_walk_steps(10) + "\n"
        (SELECT max(abs(a.prob - b.prob)) FROM x{k} a JOIN x{k - 1} b USING (id))::DOUBLE AS max_change"""
     for k in range(1, 11)
 )
+
+RECIPROCAL_LINKS_SQL = GRAPH_CTES + """
+SELECT f.src AS a, f.dst AS b, f.weight AS weight_ab, r.weight AS weight_ba
+FROM edges f JOIN edges r ON r.src = f.dst AND r.dst = f.src
+WHERE f.src < f.dst
+"""
+
+TITLE_COVERAGE_SQL = GRAPH_CTES + """
+, joined AS (
+    SELECT v.id IS NOT NULL AS in_graph, t.title FROM vertices v FULL JOIN titles t ON t.page_id = v.id
+), counts AS (
+    SELECT count(*) FILTER (WHERE in_graph)::BIGINT AS n_vertices,
+           count(*) FILTER (WHERE in_graph AND title IS NOT NULL)::BIGINT AS n_titled,
+           count(*) FILTER (WHERE in_graph AND title IS NULL)::BIGINT AS n_untitled,
+           count(*) FILTER (WHERE NOT in_graph)::BIGINT AS n_index_only
+    FROM joined
+)
+SELECT *, round(100.0 * n_titled / nullif(n_vertices, 0), 1)::DOUBLE AS pct_titled FROM counts
+"""

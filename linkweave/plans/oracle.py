@@ -53,6 +53,8 @@ def reference_sql() -> dict[str, str]:
         "top_ranked_named": L.TOP_RANKED_NAMED_SQL,
         "link_graph_markov_steps": L.LINK_GRAPH_MARKOV_STEPS_SQL,
         "link_graph_markov_trace": L.LINK_GRAPH_MARKOV_TRACE_SQL,
+        "reciprocal_links": L.RECIPROCAL_LINKS_SQL,
+        "title_coverage": L.TITLE_COVERAGE_SQL,
         "scan_weather": W.SCAN_WEATHER_SQL,
         "weather_before_cutoff": W.WEATHER_BEFORE_CUTOFF_SQL,
         "weather_max_timestamp": W.WEATHER_MAX_TIMESTAMP_SQL,

@@ -59,3 +59,24 @@ def test_out_degree_lookup_and_node_lookup(spark, fresh_dir):
     row = lr.node_lookup(spark, fresh_dir, 1).first()
     assert row["neighbors"] == [] and row["out_degree"] == 0 and abs(row["rank"] - 1 / 11) < 1e-15
     assert lr.node_lookup(spark, fresh_dir, 12345).count() == 0
+
+
+def test_reciprocal_links_and_title_coverage(spark, fresh_dir):
+    # Made-up lines: 1 and 2 link both ways, 3 links to itself and to 1, 4 is only linked to.
+    write_lines(spark, fresh_dir, ["1\t{'2': 3, '4': 1}", "2\t{'1': 5}", "3\t{'3': 1, '1': 2}", "2\t{'3': 1}"])
+    pairs = [tuple(r) for r in lr.reciprocal_links(spark, fresh_dir).collect()]
+    assert pairs == [(1, 2, 3, 5)]
+    import os
+
+    titles = [(1, " One "), (2, None), (2, None), (9, "Nine")]
+    spark.createDataFrame(titles, "page_id bigint, title string").write.parquet(os.path.join(fresh_dir, "page_titles.parquet"))
+    row = lr.title_coverage_report(spark, fresh_dir).first()
+    assert (row["n_vertices"], row["n_titled"], row["n_untitled"], row["n_index_only"], row["pct_titled"]) == (4, 1, 3, 1, 25.0)
+
+
+def test_reciprocal_links_match_python_model(spark):
+    folder = data_dir("sf0.001")
+    values = [r["value"] for r in link_dump.read_link_lines(spark, folder).collect()]
+    _, edges = brute.graph_of(values)
+    expected = sorted((a, b, w, edges[(b, a)]) for (a, b), w in edges.items() if a < b and (b, a) in edges)
+    assert sorted(tuple(r) for r in lr.reciprocal_links(spark, folder).collect()) == expected
