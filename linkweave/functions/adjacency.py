@@ -29,9 +29,6 @@ COUNT_PATTERN = r": *([0-9]+) *$"
 ID_PATTERN = r"^[+-]?[0-9]+$"
 BODY_PATTERN = r"(?s)^\{.*\}$"
 
-ENTRY_TYPE = "array<struct<dst:bigint,cnt:bigint>>"
-
-
 def _bigint(text: Column) -> Column:
     return text.try_cast("bigint")
 

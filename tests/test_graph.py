@@ -80,3 +80,18 @@ def test_reciprocal_links_match_python_model(spark):
     _, edges = brute.graph_of(values)
     expected = sorted((a, b, w, edges[(b, a)]) for (a, b), w in edges.items() if a < b and (b, a) in edges)
     assert sorted(tuple(r) for r in lr.reciprocal_links(spark, folder).collect()) == expected
+
+
+def test_graph_from_an_edge_table(spark):
+    from pyspark.sql import functions as F
+
+    from linkweave.operators.graph import graph_from_edges
+
+    # Made-up edges with a repeated pair, a self-loop and one vertex known only from the extra table.
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (3, 3)], "src bigint, dst bigint")
+    extra = spark.createDataFrame([(7,), (1,)], "id bigint")
+    graph = graph_from_edges(edges, extra)
+    assert sorted(tuple(r) for r in graph.edges.collect()) == [(1, 2, 2), (2, 3, 1), (3, 3, 1)]
+    flags = {r["id"]: r["dangling"] for r in graph.vertices.collect()}
+    assert flags == {1: False, 2: False, 3: False, 7: True}
+    assert graph.vertices.filter(F.col("dangling")).count() == 1
