@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkweave.llm.tables import broadcast_if_small, stored
 
 ROW_BYTES = 64
+RANGE_CHARS = 32
 
 
 def exact_duplicates(docs: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
@@ -35,12 +36,15 @@ def exact_duplicates(docs: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
         .select("text_key", F.ceil(F.col("bytes") / split_bytes).alias("parts"))
     )
     dealt = texts.join(broadcast_if_small(stored(heavy, "heavy-texts")), "text_key", "left").select(
-        "doc_id", "norm", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(-1)).alias("part")
+        "doc_id", "norm", "text_key", F.left("norm", F.lit(RANGE_CHARS)).alias("head"), F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(-1)).alias("part")
     )
-    run = Window.partitionBy("norm", "part").orderBy(F.col("doc_id").asc_nulls_last())
+    # Splitters are sampled on a short head and the hash: the driver holds samples of bounded length, and texts that
+    # share a long opening still spread over partitions.
+    order = ("head", "text_key", "part")
+    run = Window.partitionBy(*order, "norm").orderBy(F.col("doc_id").asc_nulls_last())
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = stored(
-        dealt.repartitionByRange("norm", "part").select(
+        dealt.repartitionByRange(*order).select(
             "doc_id",
             (F.col("part") >= 0).alias("split"),
             F.sha2("norm", 256).alias("text_sha256"),
