@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.tables import SPACES, ascii_lower, id_order, stored
+from linkweave.llm.tables import SPACES, ascii_lower, bind, id_order, stored
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -47,14 +47,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .agg(F.collect_set("pos").alias("dropped"))
     )
     n_lines = F.size(F.split("text", "\n"))
-    # The outer transform binds the split lines once, so that they are not split again for each position.
-    rest = F.transform(
-        F.array(F.split("text", "\n")),
+    rest = bind(
+        F.split("text", "\n"),
         lambda all_lines: F.array_join(
             F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped"), lambda i: all_lines[i]),
             "\n",
         ),
-    )[0]
+    )
     return texts.join(dropped, ["place", "text_key"], "left").select(
         "doc_id",
         n_lines.cast("bigint").alias("n_lines"),

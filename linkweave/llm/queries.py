@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.llm.decontamination import benchmark_overlap, contaminated
 from linkweave.llm.exact_dedup import exact_duplicates
 from linkweave.llm.line_dedup import drop_repeated_lines
 from linkweave.llm.sharding import assign_shards
+from linkweave.llm.simhash_dedup import near_duplicates
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +31,21 @@ def repeated_line_digest(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_lines(documents(spark, folder)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the words inside benchmark passages, the items they come from, and the verdict."""
+    found = benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies."""
+    return near_duplicates(documents(spark, folder)).drop("text_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +40,8 @@ def ascii_lower(text: Column) -> Column:
 def id_order(doc_id: Column) -> Column:
     """Identifiers as a total order in which a missing one comes last."""
     return F.coalesce(doc_id.cast("bigint"), F.lit(2**63 - 1))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with ``value`` computed once however often ``body`` reads it, also inside its lambdas."""
+    return F.transform(F.array(value), body)[0]
