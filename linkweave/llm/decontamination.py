@@ -103,22 +103,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             "found", lambda hit: F.flatten(F.transform(hit["starts"], lambda at: F.sequence(at, at + hit["span"] - 1)))
         )
     )
-    return (
-        texts.join(hits, ["place", "text_key"], "left")
-        .select("doc_id", "text_key", "hits", word_list(F.col("text")).alias("words"))
+    # Only the texts of documents with a hit travel to their hits.
+    hit_texts = texts.join(broadcast_if_small(hits.select("place", "text_key")), ["place", "text_key"], "left_semi")
+    marked = (
+        hit_texts.select("place", "text_key", word_list(F.col("text")).alias("words"))
+        .join(hits, ["place", "text_key"])
+        .select("place", "text_key", F.filter(checked, lambda hit: F.size(hit["starts"]) > 0).alias("found"))
         .select(
-            "doc_id",
+            "place",
             "text_key",
-            F.size("words").cast("bigint").alias("n_words"),
-            F.coalesce(F.filter(checked, lambda hit: F.size(hit["starts"]) > 0), F.array().cast("array<struct<item:string,span:int,starts:array<int>>>")).alias("found"),
-        )
-        .select(
-            "doc_id",
-            "n_words",
             F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
             F.array_sort(F.array_distinct("found.item")).alias("items"),
-            "text_key",
         )
+        .dropDuplicates(["place", "text_key"])
+    )
+    counted = texts.select("doc_id", "place", "text_key", F.size(word_list(F.col("text"))).cast("bigint").alias("n_words"))
+    return counted.join(marked, ["place", "text_key"], "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        "text_key",
     )
 
 
