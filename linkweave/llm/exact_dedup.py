@@ -23,29 +23,31 @@ def exact_duplicates(docs: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     run of ASCII white space becomes one space; a null text counts as empty. The smallest ``doc_id`` of a group
     stays. Of repeated rows exactly one stays, and a null ``doc_id`` stays only where its whole group has none.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256`` (of the normalised text).
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256`` (of the normalised text) ``, text_key`` (hash of the
+    text as it is).
     """
     texts = docs.select(
-        "doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").alias("norm")
-    ).withColumn("text_key", F.xxhash64("norm"))
+        "doc_id", F.xxhash64("text").alias("text_key"), F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ").alias("norm")
+    ).withColumn("norm_key", F.xxhash64("norm"))
     # At most (bytes of the corpus / split_bytes) texts are this heavy.
     heavy = (
-        texts.groupBy("text_key")
+        texts.groupBy("norm_key")
         .agg(F.sum(F.octet_length("norm") + ROW_BYTES).alias("bytes"))
         .filter(F.col("bytes") > split_bytes)
-        .select("text_key", F.ceil(F.col("bytes") / split_bytes).alias("parts"))
+        .select("norm_key", F.ceil(F.col("bytes") / split_bytes).alias("parts"))
     )
-    dealt = texts.join(broadcast_if_small(stored(heavy, "heavy-texts")), "text_key", "left").select(
-        "doc_id", "norm", "text_key", F.left("norm", F.lit(RANGE_CHARS)).alias("head"), F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(-1)).alias("part")
+    dealt = texts.join(broadcast_if_small(stored(heavy, "heavy-texts")), "norm_key", "left").select(
+        "doc_id", "text_key", "norm", "norm_key", F.left("norm", F.lit(RANGE_CHARS)).alias("head"), F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(-1)).alias("part")
     )
     # Splitters are sampled on a short head and the hash: the driver holds samples of bounded length, and texts that
     # share a long opening still spread over partitions.
-    order = ("head", "text_key", "part")
+    order = ("head", "norm_key", "part")
     run = Window.partitionBy(*order, "norm").orderBy(F.col("doc_id").asc_nulls_last())
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = stored(
         dealt.repartitionByRange(*order).select(
             "doc_id",
+            "text_key",
             (F.col("part") >= 0).alias("split"),
             F.sha2("norm", 256).alias("text_sha256"),
             F.min("doc_id").over(whole).alias("first_id"),
@@ -66,4 +68,5 @@ def exact_duplicates(docs: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
         F.coalesce("group_n", "n").alias("group_size"),
         ((F.col("place") == 1) & F.col("first_id").eqNullSafe(keep_id)).alias("kept"),
         "text_sha256",
+        "text_key",
     )

@@ -187,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
     words (null, empty or white space) have fingerprint zero and are linked like any other. ``component_id`` is the
     smallest ``doc_id`` of the group, and null only where no row of the group has one.
 
-    Returns ``doc_id, fingerprint`` (16 hexadecimal digits), ``component_id, text_key`` (hash of the text).
+    Returns ``doc_id, fingerprint`` (16 hexadecimal digits) ``, component_id, group_key`` (one number for each group)
+    ``, text_key`` (hash of the text).
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
@@ -207,14 +208,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
         blocks.join(counts, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .applyInPandas(partial(_compare_blocks, max_bits=max_bits), "a bigint, b bigint")
+        .applyInPandas(lambda group: _compare_blocks(group, max_bits), "a bigint, b bigint")
     )
     component = connected_components(found.filter("key IS NULL").select("a", "b").unionByName(crossed))
     grouped = distinct.join(component.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(grouped.join(smallest, "component").select("print", "component_id"), "fingerprint-groups")
+    named = stored(grouped.join(smallest, "component").select("print", "component_id", F.col("component").alias("group_key")), "fingerprint-groups")
     return marked.join(broadcast_if_small(named), "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_key"
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "group_key", "text_key"
     )
