@@ -182,12 +182,12 @@ def sort_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     for i in range(known):
         key = key << 8 | padded[i : n + i]
     while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1]))
+        order = np.argsort(key).astype(np.int32)
         if known >= length:
             return order
+        ranked = key[order]
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]), dtype=np.int32)
         key = rank * (n + 1)
         key[: n - known] += rank[known:] + 1
         known *= 2
@@ -201,23 +201,22 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     """
     n = len(text)
     before = text[order - 1]  # the transform; the first suffix is preceded by the text's last byte
-    by_letter = np.argsort(before, kind="stable")
-    target = np.empty(n, np.int64)
-    target[by_letter] = np.arange(n)
-    previous = np.full(n, -1)
-    run = before[by_letter[1:]] == before[by_letter[:-1]]
-    previous[by_letter[1:][run]] = by_letter[:-1][run]
-    shared = np.full(n, length)
-    heads = np.append(0, np.cumsum(np.bincount(text, minlength=256)))[:-1]
-    shared[heads[heads < n]] = 0
-    active = np.nonzero(previous >= 0)[0]
+    by_letter = np.argsort(before, kind="stable").astype(np.int32)
+    same = before[by_letter[1:]] == before[by_letter[:-1]]
+    shared = np.full(n, length, np.int16)
+    shared[np.append(True, ~same)] = 0
+    # In the order of the extended suffixes: where each one, and the one before it, stood without the letter.
+    target = np.nonzero(same)[0].astype(np.int32) + 1
+    here, previous = by_letter[target], by_letter[target - 1]
     for value in range(1, length):
-        boundary = np.cumsum(shared < value)
-        split = boundary[active] > boundary[previous[active]]
-        shared[target[active[split]]] = value
-        active = active[~split]
-        if not len(active):
-            break
+        boundary = np.cumsum(shared < value, dtype=np.int32)
+        split = boundary[here] != boundary[previous]
+        shared[target[split]] = value
+        if value % 4 == 0 or value < 8:
+            left = shared[target] == length
+            target, here, previous = target[left], here[left], previous[left]
+            if not len(target):
+                break
     return shared
 
 
@@ -240,10 +239,8 @@ def repeated_windows(pieces: list[bytes], length: int) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
     """Find repeated windows among stretches sorted by anchor, a block of whole anchors at a time.
 
-    An anchor with more than a block of different stretches is passed on window by window, with hashes ``h1, h2``.
+    An anchor with over three blocks of different stretches is passed on window by window, with hashes ``h1, h2``.
     """
-    rows: list[tuple] = []
-    held, crowded = 0, None
 
     def runs(doc, mark, at, h1=None, h2=None) -> pa.RecordBatch:
         none = pa.nulls(len(doc), pa.int64())
@@ -271,26 +268,31 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iter
             two = _hashes(text[::-1], length)[::-1].view(np.int64)
             yield runs([doc] * n, [mark] * n, ((at >> 8) + np.arange(n)) << 8 | 1, one, two)
 
+    done: list[tuple] = []  # rows of whole anchors
+    own: list[tuple] = []  # rows of the present one
+    done_bytes, own_bytes, crowded = 0, 0, False
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if row[0] == crowded:
+            if own and own[0][0] != row[0]:
+                if not crowded:
+                    done += own
+                    done_bytes += own_bytes
+                own, own_bytes, crowded = [], 0, False
+            if done and done_bytes + own_bytes > block:
+                yield sort_out(done)
+                done, done_bytes = [], 0
+            if crowded:
                 yield from pass_on([row])
                 continue
-            if held > block:
-                own = [other for other in rows if other[0] == row[0]]
-                if len(own) == len(rows):
-                    crowded = row[0]
-                    yield from pass_on([*rows, row])
-                    rows, held = [], 0
-                    continue
-                if len(own) < len(rows) and (not own or sum(len(other[4]) for other in own) < held):
-                    yield sort_out(rows[: len(rows) - len(own)])
-                    rows = own
-                    held = sum(len(other[4]) for other in own)
-            rows.append(row)
-            held += len(row[4])
-    if rows:
-        yield sort_out(rows)
+            own.append(row)
+            own_bytes += len(row[4])
+            if own_bytes > 3 * block:
+                yield from pass_on(own)
+                own, crowded = own[:1], True
+    if not crowded:
+        done += own
+    if done:
+        yield sort_out(done)
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,7 @@ def brute_removal(rows, length):
     return result
 
 
-@pytest.mark.parametrize("block", [1 << 21, 500])
+@pytest.mark.parametrize("block", [1 << 21, 200])
 def test_repeated_strings(spark, rows, block):
     rng = random.Random(2)
     base = "".join(rng.choice("abcd ") for _ in range(900))
