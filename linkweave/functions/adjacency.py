@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a raw line.
 LINE_BLANKS = " \t\r\n"
 
+# The patterns end in \z, because $ also matches before a final line break.
 # One dict entry: quoted integer key (same quote on both sides), colon, digit count.
-ENTRY_PATTERN = r"""^ *(?:'[+-]?[0-9]+'|"[+-]?[0-9]+") *: *[0-9]+ *$"""
+ENTRY_PATTERN = r"""^ *(?:'[+-]?[0-9]+'|"[+-]?[0-9]+") *: *[0-9]+ *\z"""
 KEY_PATTERN = r"""^ *['"]([+-]?[0-9]+)['"]"""
-COUNT_PATTERN = r": *([0-9]+) *$"
-ID_PATTERN = r"^[+-]?[0-9]+$"
-BODY_PATTERN = r"(?s)^\{.*\}$"
+COUNT_PATTERN = r": *([0-9]+) *\z"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
+BODY_PATTERN = r"(?s)^\{.*\}\z"
 
 def _bigint(text: Column) -> Column:
     return text.try_cast("bigint")

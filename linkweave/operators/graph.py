@@ -136,15 +136,17 @@ def adjacency_records(records: DataFrame) -> DataFrame:
     of a source holds one entry per distinct neighbour, so its size is bounded by
     the neighbour count, not by how many lines the source is spread over.
     """
-    edges = link_edges(records)
-    maps = edges.groupBy("src").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("dst", "weight")))).alias("links")
+    # A line counts itself under a null neighbour, so one aggregation yields the links and the lines.
+    itself = F.array(F.struct(F.lit(None).cast("bigint").alias("dst"), F.lit(1).cast("bigint").alias("cnt")))
+    summed = (
+        records.select("id", F.inline(F.concat(itself, "entries")))
+        .groupBy("id", "dst")
+        .agg(F.sum("cnt").alias("weight"))
     )
-    lines = records.groupBy("id").agg(F.count("*").alias("n_lines"))
-    return lines.join(maps, lines["id"] == maps["src"], "left").select(
-        "id",
-        F.coalesce(F.col("links"), F.create_map().cast("map<bigint,bigint>")).alias("links"),
-        "n_lines",
+    links = F.collect_list(F.when(F.col("dst").isNotNull(), F.struct("dst", "weight")))
+    return summed.groupBy("id").agg(
+        F.map_from_entries(F.array_sort(links)).alias("links"),
+        F.max(F.when(F.col("dst").isNull(), F.col("weight"))).alias("n_lines"),
     )
 
 
@@ -152,7 +154,7 @@ def adjacency_list(graph: LinkGraph) -> DataFrame:
     """Each vertex with its distinct out-neighbours in ascending order (empty if dangling)."""
     lists = graph.edges.groupBy("src").agg(F.array_sort(F.collect_list("dst")).alias("neighbors"))
     return graph.vertices.join(lists, graph.vertices["id"] == lists["src"], "left").select(
-        "id", F.coalesce(F.col("neighbors"), F.array().cast("array<bigint>")).alias("neighbors")
+        "id", F.coalesce(F.col("neighbors"), F.array()).alias("neighbors")
     )
 
 

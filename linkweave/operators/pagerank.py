@@ -43,9 +43,10 @@ def pagerank(
     alpha: float = 0.15,
     run_dir: str | None = None,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+    keep_steps: bool = False,
 ) -> RunResult:
     """Weighted PageRank for exactly ``steps`` steps (resumable through ``run_dir``)."""
-    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold).run(steps)
+    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold, keep_steps).run(steps)
 
 
 def pagerank_converged(
@@ -56,9 +57,13 @@ def pagerank_converged(
     alpha: float = 0.15,
     run_dir: str | None = None,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+    start: DataFrame | None = None,
 ) -> RunResult:
-    """Weighted PageRank until the L1 change of a step falls below ``tol`` (at most ``cap`` steps)."""
-    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold).run(cap, tol=tol)
+    """Weighted PageRank until the L1 change of a step falls below ``tol`` (at most ``cap`` steps).
+
+    ``start`` gives other first ranks than 1/N: ``id, dangling, rank`` of every vertex, summing to 1.
+    """
+    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold, start=start).run(cap, tol=tol)
 
 
 def pagerank_unweighted(
@@ -122,8 +127,8 @@ def rank_contributions(graph: LinkGraph, n_nodes: int) -> DataFrame:
 def pagerank_step(graph: LinkGraph, n_nodes: int, alpha: float = 0.15) -> DataFrame:
     """One weighted PageRank update of the initial ranks: ``id, dangling, rank``.
 
-    The starting dangling mass is ``(number of dangling vertices) / N``; it is
-    derived from the vertex flags inside the plan, so the step runs as one job.
+    The starting dangling mass is ``(number of dangling vertices) / N``,
+    which are counted first.
     """
     if not n_nodes:
         return graph.vertices.select("id", "dangling", F.lit(0.0).alias("rank"))

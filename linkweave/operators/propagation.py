@@ -15,38 +15,40 @@ random walk without teleport uses ``base = 0`` and ``scale = 1``.
 
 Execution plan per step:
 
-* the transition table ``T(src, salt, dst, p)`` is built once, written to the run
-  folder and cached hash-partitioned by ``(src, salt)``;
-* sources with more out-edges than ``hot_threshold`` are *salted*: their edges are
-  spread over ``ceil(out_degree / hot_threshold)`` salt values and their rank row is
-  replicated once per salt, so no single task joins a hub's whole edge list. The
-  table of hot sources is at most ``E / hot_threshold`` rows and is broadcast only
-  after its row count is checked;
+* the transition table ``T(src, salt, dst, p)`` is built once, written to the run folder and cached
+  hash-partitioned by the key that every step joins on, so that only ranks are shuffled from then on;
+* sources with more out-edges than ``hot_threshold`` are *salted*: their edges are spread over several salt values
+  and their rank row is replicated once per salt, so no single task joins a hub's whole edge list. The threshold
+  rises with the number of edges, which keeps the table of hot sources small enough to broadcast for any graph.
+  Without such sources the key is ``src`` alone;
 * contributions are summed per destination with map-side partial aggregation,
   which absorbs heavily linked destinations;
 * every vertex is kept by a left join from the rank table, so pages without
   in-links still get ``base + scale * spread``;
-* each finished step is written to ``<run>/ranks/step=<t>``; its statistics (total,
-  dangling mass, L1 and largest change) are observed during that same write, so a
-  step costs one job. A run restarted on the same folder resumes after the last
-  complete step. Only scalars (N, masses, changes) reach the driver.
+* each finished step is written to ``ranks/step=<t>``; its statistics (total, dangling mass, L1 and largest change)
+  are observed during that same write and noted beside it, so a step costs one job. A run restarted on the same
+  folder resumes after the last complete step. Only scalars (N, masses, changes) reach the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from linkweave.operators.graph import LinkGraph
-from linkweave.session import new_run_dir, path_exists, shuffle_partitions
+from linkweave.session import new_run_dir, path_exists, remove_made, shuffle_partitions, write_note
 
 # Sources with more out-edges than this are split over several join tasks.
 DEFAULT_HOT_THRESHOLD = 200_000
-# Largest hot-source table that is broadcast; above it a shuffle join is used.
-MAX_BROADCAST_HOT_ROWS = 1_000_000
+# At most this many sources are salted, as their table is broadcast.
+MAX_HOT_SOURCES = 1_000_000
+# Edges of one cached partition of the transition table.
+EDGES_PER_PARTITION = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -85,79 +87,57 @@ def random_walk_rule() -> UpdateRule:
 
 @dataclass(frozen=True)
 class Transitions:
-    """Transition table ``table(src, salt, dst, p)`` and hot sources ``hot(src, salts)``."""
+    """Transition table ``table(src, salt, dst, p)``, hot sources ``hot(src, salts)`` and how many there are."""
 
     table: DataFrame
     hot: DataFrame
-    broadcast_hot: bool
     n_hot: int
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that a step joins ranks on."""
+        return ["src", "salt"] if self.n_hot else ["src"]
+
 
 def build_transitions(
     edges: DataFrame,
     weighted: bool = True,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-    max_broadcast_rows: int = MAX_BROADCAST_HOT_ROWS,
+    max_hot: int = MAX_HOT_SOURCES,
 ) -> Transitions:
     """Transition probabilities with salted hub sources (see module notes).
 
-    The per-source totals are joined back to the edges twice: hub sources through a
-    broadcast of the (size-checked) hot table, every other source through a plain
-    shuffle join that no longer contains any hub key.
+    The per-source totals are joined back to the edges twice: hub sources through a broadcast, every other source
+    through a shuffle join that no longer contains any hub key. Of E edges, fewer than ``max_hot`` sources can have
+    more than E / ``max_hot`` each, so raising the threshold to that bounds the broadcast table.
     """
     totals = edges.groupBy("src").agg(F.count("*").alias("d"), F.sum("weight").alias("w_total"))
+    hot_threshold = max(hot_threshold, edges.count() // max_hot)
     hot = totals.filter(F.col("d") > hot_threshold).select(
         "src", "d", "w_total", F.ceil(F.col("d") / F.lit(hot_threshold)).cast("int").alias("salts")
     )
     n_hot = hot.count()
-    use_broadcast = n_hot <= max_broadcast_rows
     prob = (F.col("weight") / F.col("w_total")) if weighted else (F.lit(1.0) / F.col("d"))
-    if n_hot == 0:
-        table = edges.join(totals, "src").select(
-            "src", F.lit(0).alias("salt"), "dst", prob.alias("p")
-        )
-        return Transitions(table=table, hot=hot.select("src", "salts"), broadcast_hot=use_broadcast, n_hot=0)
-    hot_side = F.broadcast(hot) if use_broadcast else hot
-    tagged = edges.join(hot_side, "src", "left")
-    hot_part = tagged.filter(F.col("salts").isNotNull()).select(
-        "src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"), "dst", prob.alias("p")
-    )
-    cold_edges = tagged.filter(F.col("salts").isNull()).select("src", "dst", "weight")
-    cold_totals = totals.filter(F.col("d") <= hot_threshold)
-    cold_part = cold_edges.join(cold_totals, "src").select(
-        "src", F.lit(0).alias("salt"), "dst", prob.alias("p")
-    )
-    return Transitions(
-        table=hot_part.unionByName(cold_part),
-        hot=hot.select("src", "salts"),
-        broadcast_hot=use_broadcast,
-        n_hot=n_hot,
-    )
-
-
-def _salted_ranks(ranks: DataFrame, trans: Transitions) -> DataFrame:
-    """Replicate each hot source's rank once per salt value; other sources get salt 0."""
-    if trans.n_hot == 0:
-        return ranks.select("id", "rank", F.lit(0).alias("salt"))
-    hot = F.broadcast(trans.hot) if trans.broadcast_hot else trans.hot
-    joined = ranks.select("id", "rank").join(hot, ranks["id"] == hot["src"], "left")
-    return joined.select(
-        "id",
-        "rank",
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-    )
-
-
-def inflow(ranks: DataFrame, trans: Transitions) -> DataFrame:
-    """``dst, inflow``: the sum of ``r(u) * p(u, dst)`` over in-edges."""
-    salted = _salted_ranks(ranks, trans)
-    t = trans.table
-    return (
-        t.join(salted, (t["src"] == salted["id"]) & (t["salt"] == salted["salt"]))
-        .select(t["dst"], (salted["rank"] * t["p"]).alias("part"))
-        .groupBy("dst")
-        .agg(F.sum("part").alias("inflow"))
-    )
+    cold_edges, cold_totals = edges, totals
+    if n_hot:
+        tagged = edges.join(F.broadcast(hot), "src", "left")
+        cold_edges = tagged.filter(F.col("salts").isNull()).select("src", "dst", "weight")
+        cold_totals = totals.filter(F.col("d") <= hot_threshold)
+    table = cold_edges.join(cold_totals, "src").select("src", F.lit(0).alias("salt"), "dst", prob.alias("p"))
+    if n_hot:
+        salt = F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")
+        hot_part = tagged.filter(F.col("salts").isNotNull()).select("src", salt.alias("salt"), "dst", prob.alias("p"))
+        table = hot_part.unionByName(table)
+    return Transitions(table=table, hot=hot.select("src", "salts"), n_hot=n_hot)
+
+
+def _keyed_ranks(ranks: DataFrame, trans: Transitions) -> DataFrame:
+    """Ranks under the join keys: a hot source's rank stands once per salt value, any other once."""
+    ranks = ranks.select(F.col("id").alias("src"), "rank")
+    if not trans.n_hot:
+        return ranks
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+    return ranks.join(F.broadcast(trans.hot), "src", "left").select("src", "rank", F.explode(salts).alias("salt"))
 
 
 def apply_step(ranks: DataFrame, trans: Transitions, base: float, scale: float, spread: float) -> DataFrame:
@@ -166,11 +146,9 @@ def apply_step(ranks: DataFrame, trans: Transitions, base: float, scale: float,
     Contributions and each vertex's own row are unioned and aggregated by id in a
     single shuffle, which both sums the inflow and keeps vertices without in-links.
     """
-    salted = _salted_ranks(ranks, trans)
-    t = trans.table
-    parts = t.join(salted, (t["src"] == salted["id"]) & (t["salt"] == salted["salt"])).select(
-        t["dst"].alias("id"),
-        (salted["rank"] * t["p"]).alias("part"),
+    parts = trans.table.join(_keyed_ranks(ranks, trans), trans.keys).select(
+        F.col("dst").alias("id"),
+        (F.col("rank") * F.col("p")).alias("part"),
         F.lit(None).cast("boolean").alias("dangling"),
         F.lit(None).cast("double").alias("prev"),
     )
@@ -196,9 +174,11 @@ class RunResult:
 class RankRun:
     """A resumable iterative run over one graph with one update rule.
 
-    ``run_dir`` holds ``transitions`` and ``ranks/step=<t>``; a step counts as finished
-    once its folder carries Spark's ``_SUCCESS`` marker. Passing the folder of an
-    interrupted run continues after its last finished step.
+    Inside ``run_dir`` every graph and rule has a folder of its own, so a run never continues from the ranks of
+    another. It holds ``ranks/step=<t>`` and the notes ``steps/<t>.json``; a step counts as finished once its note is
+    written. Passing the folder of an interrupted run continues after its last finished step.
+
+    Ranks before the last finished step are deleted unless ``keep_steps`` is set.
     """
 
     def __init__(
@@ -208,110 +188,99 @@ class RankRun:
         rule: UpdateRule,
         run_dir: str | None = None,
         hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+        keep_steps: bool = False,
+        start: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.graph = graph
         self.rule = rule
-        self.fresh = run_dir is None
-        self.run_dir = (run_dir or new_run_dir(spark, "ranks")).rstrip("/")
+        self.start = start
+        self.keep_steps = keep_steps
         self.hot_threshold = hot_threshold
+        root = (run_dir or new_run_dir(spark, "ranks")).rstrip("/")
+        self.run_dir = f"{root}/{self._identity()}" if run_dir else root
+        self._stats: dict[int, dict] = self._finished() if run_dir else {}
         self._trans: Transitions | None = None
         self._cached: DataFrame | None = None
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.run_dir, *parts])
+    def _identity(self) -> str:
+        """A name for the rule, the graph's edges and vertices, and the start."""
+        tables = [self.graph.edges, self.graph.vertices, *([self.start] if self.start is not None else [])]
+        sums = [t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+        return hashlib.sha256(repr((self.rule, [(n, str(total)) for n, total in sums])).encode()).hexdigest()[:16]
 
     def ranks_path(self, step: int) -> str:
-        return self._path("ranks", f"step={step:05d}")
-
-    def finished_steps(self, limit: int) -> int:
-        """Largest step ``<= limit`` whose folder is complete, or -1 when none is."""
-        if self.fresh:
-            return -1
-        last = -1
-        for step in range(limit + 1):
-            if not path_exists(self.spark, self.ranks_path(step) + "/_SUCCESS"):
-                break
-            last = step
-        return last
+        return f"{self.run_dir}/ranks/step={step:05d}"
+
+    def _finished(self) -> dict[int, dict]:
+        if not path_exists(self.spark, f"{self.run_dir}/steps"):
+            return {}
+        notes = self.spark.read.text(f"{self.run_dir}/steps", pathGlobFilter="*.json").collect()
+        return {note["step"]: note for note in map(json.loads, (row.value for row in notes))}
 
     def _transitions(self) -> Transitions:
         if self._trans is None:
             built = build_transitions(self.graph.edges, self.rule.weighted, self.hot_threshold)
-            path = self._path("transitions")
+            path = f"{self.run_dir}/transitions"
             built.table.write.mode("overwrite").parquet(path)
             hot = built.hot
             if built.n_hot:
-                built.hot.write.mode("overwrite").parquet(self._path("hot_sources"))
-                hot = self.spark.read.parquet(self._path("hot_sources"))
-            n_parts = shuffle_partitions(self.spark)
-            table = (
-                self.spark.read.parquet(path)
-                .repartition(n_parts, "src", "salt")
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            self._cached = table
-            self._trans = Transitions(
-                table=table, hot=hot, broadcast_hot=built.broadcast_hot, n_hot=built.n_hot
-            )
+                hot.write.mode("overwrite").parquet(f"{self.run_dir}/hot_sources")
+                hot = self.spark.read.parquet(f"{self.run_dir}/hot_sources")
+            table = self.spark.read.parquet(path)
+            n_parts = max(shuffle_partitions(self.spark), table.count() // EDGES_PER_PARTITION)
+            self._cached = table.repartition(n_parts, *built.keys).persist(StorageLevel.MEMORY_AND_DISK)
+            self._trans = Transitions(table=self._cached, hot=hot, n_hot=built.n_hot)
         return self._trans
 
     def _write_ranks(self, df: DataFrame, step: int) -> dict:
         obs = Observation(f"rank_step_{step}")
-        observed = df.observe(obs, *_stat_columns())
-        observed.write.mode("overwrite").parquet(self.ranks_path(step))
-        return obs.get
-
-    def _read_stats(self, step: int) -> dict:
-        row = self.spark.read.parquet(self.ranks_path(step)).agg(*_stat_columns()).first()
-        return row.asDict()
+        df.observe(obs, *_stat_columns()).write.mode("overwrite").parquet(self.ranks_path(step))
+        self._stats[step] = {"step": step, **obs.get}
+        write_note(self.spark, f"{self.run_dir}/steps/{step:05d}.json", json.dumps(self._stats[step]))
+        return self._stats[step]
 
     def run(self, steps: int, tol: float | None = None) -> RunResult:
         """Run until ``steps`` steps are finished, or until the L1 change drops below ``tol``."""
         rule = self.rule
-        step = self.finished_steps(steps)
-        if step < 0:
-            n = self.graph.vertices.count()
+        n = self.graph.vertices.count()
+        ready = [t for t in self._stats if t <= steps and path_exists(self.spark, self.ranks_path(t) + "/_SUCCESS")]
+        step = max(ready, default=0)
+        if not ready:
             init = rule.init / n if (rule.per_node_init and n) else rule.init
-            start = self.graph.vertices.select(
-                "id", "dangling", F.lit(float(init)).alias("rank"), F.lit(None).cast("double").alias("prev")
-            )
-            stats = self._write_ranks(start, 0)
-            step = 0
-        else:
-            n = self.spark.read.parquet(self.ranks_path(0)).count()
-            stats = self._read_stats(step)
+            first = self.start if self.start is not None else self.graph.vertices.withColumn("rank", F.lit(float(init)))
+            self._write_ranks(first.select("id", "dangling", "rank", F.lit(None).cast("double").alias("prev")), 0)
+        stats = self._stats[step]
         base = rule.base / n if (rule.per_node_base and n) else rule.base
-        stop = tol is not None and step > 0 and stats["l1"] is not None and stats["l1"] < tol
-        while step < steps and not stop and n:
+        settled = lambda: tol is not None and step > 0 and stats["l1"] is not None and stats["l1"] < tol
+        while step < steps and n and not settled():
             trans = self._transitions()
             ranks = self.spark.read.parquet(self.ranks_path(step)).select("id", "dangling", "rank")
             spread = (stats["dangling"] or 0.0) / n if rule.spread_dangling else 0.0
             stats = self._write_ranks(apply_step(ranks, trans, base, rule.scale, spread), step + 1)
+            if not self.keep_steps and step not in ready:
+                remove_made(self.spark, self.ranks_path(step))
             step += 1
-            stop = tol is not None and stats["l1"] is not None and stats["l1"] < tol
         if self._cached is not None:
             self._cached.unpersist()
+            remove_made(self.spark, f"{self.run_dir}/transitions")
         ranks = self.spark.read.parquet(self.ranks_path(step)).select("id", "rank")
         return RunResult(ranks=ranks, log=self._log(step), run_dir=self.run_dir, steps=step, n_nodes=n)
 
     def _log(self, last: int) -> DataFrame:
-        """Per-step statistics of steps 0..last, aggregated from the stored rank tables.
+        """Per-step statistics of steps 0..last, one row per step.
 
         ``spread_mass`` of step t is the dangling mass of step t-1 when the rule
-        redistributes it (0 otherwise). The result has one row per step.
+        redistributes it (0 otherwise).
         """
-        all_steps = self.spark.read.parquet(self._path("ranks")).filter(F.col("step") <= last)
-        per_step = all_steps.groupBy("step").agg(*_stat_columns())
-        previous = Window.orderBy("step")
-        spread = F.coalesce(F.lag("dangling").over(previous), F.lit(0.0)) if self.rule.spread_dangling else F.lit(0.0)
-        return per_step.select(
-            F.col("step").cast("int").alias("step"),
-            F.when(F.col("step") == 0, F.lit(0.0)).otherwise(spread).alias("spread_mass"),
-            F.col("total").alias("total_mass"),
-            F.col("dangling").alias("dangling_mass"),
-            F.col("l1").alias("l1_change"),
-            F.col("maxc").alias("max_change"),
+        rows = []
+        for step in range(last + 1):
+            own = self._stats[step]
+            spread = self._stats[step - 1]["dangling"] if step and self.rule.spread_dangling else 0.0
+            rows.append((step, spread, own["total"], own["dangling"], own["l1"], own["maxc"]))
+        return self.spark.createDataFrame(
+            rows,
+            "step int, spread_mass double, total_mass double, dangling_mass double, l1_change double, max_change double",
         )
 
 

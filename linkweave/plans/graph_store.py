@@ -1,50 +1,35 @@
 """Writing a built graph to durable storage and reading it back.
 
-Iterative jobs read the edge and vertex tables many times. Writing them once after
-parsing cuts the lineage back to the raw dump (so a lost executor never re-parses
-the dump) and lets every later pass scan compact Parquet columns.
+Reports that read the graph more than once, and all iterative jobs, store it first: the dump is parsed once, a lost
+executor never parses it again, and later passes scan compact Parquet columns. The links are stored once, as the
+aggregated rows from which the edges are read; beside them lies only the much smaller vertex table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkweave.operators.graph import LinkGraph, edges_from_rows, graph_rows, vertices_from_rows
 from linkweave.session import new_run_dir
 
 
-def write_graph(graph: LinkGraph, folder: str, mode: str = "overwrite") -> None:
-    """Write ``edges`` and ``vertices`` as two Parquet folders under ``folder``."""
-    graph.edges.write.mode(mode).parquet(f"{folder}/edges")
-    graph.vertices.write.mode(mode).parquet(f"{folder}/vertices")
+def store_graph(spark: SparkSession, records: DataFrame, folder: str | None = None) -> LinkGraph:
+    """Build the graph of parsed records into ``folder`` (a fresh work folder unless given) and read it back."""
+    folder = folder or new_run_dir(spark, "graph")
+    graph_rows(records).write.mode("overwrite").parquet(f"{folder}/links")
+    vertices_from_rows(spark.read.parquet(f"{folder}/links")).write.mode("overwrite").parquet(f"{folder}/vertices")
+    return read_graph(spark, folder)
 
 
 def read_graph(spark: SparkSession, folder: str) -> LinkGraph:
     return LinkGraph(
-        edges=spark.read.parquet(f"{folder}/edges"),
-        vertices=spark.read.parquet(f"{folder}/vertices"),
+        edges=edges_from_rows(spark.read.parquet(f"{folder}/links")), vertices=spark.read.parquet(f"{folder}/vertices")
     )
 
 
-def materialize_graph(spark: SparkSession, graph: LinkGraph, folder: str | None = None) -> LinkGraph:
-    """Write the graph (to a fresh folder in the work folder unless given) and read it back."""
-    folder = folder or new_run_dir(spark, "graph")
-    write_graph(graph, folder)
-    return read_graph(spark, folder)
-
-
-def write_graph_from_records(spark: SparkSession, records: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Parse once: store the aggregated graph rows, then derive ``edges`` and ``vertices`` from them."""
-    graph_rows(records).write.mode(mode).parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    edges_from_rows(rows).write.mode(mode).parquet(f"{folder}/edges")
-    vertices_from_rows(rows).write.mode(mode).parquet(f"{folder}/vertices")
-
-
-def materialize_records(spark: SparkSession, records: DataFrame, folder: str | None = None) -> LinkGraph:
-    """Build the graph of parsed records into a fresh work folder (unless given) and read it back."""
-    folder = folder or new_run_dir(spark, "graph")
-    write_graph_from_records(spark, records, folder)
-    return read_graph(spark, folder)
+def files_identity(spark: SparkSession, path: str) -> str:
+    """A short name for the present files of a table: their paths, sizes and times of change, not their contents."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{total[0]}-{(total[1] or 0) % 2**64:016x}".replace(".", "")

@@ -16,6 +16,8 @@ from linkweave.operators import graph as g
 from linkweave.operators import pagerank as pr
 from linkweave.operators import stats
 from linkweave.operators.titles import attach_titles, page_index, title_coverage
+from linkweave.plans.graph_store import files_identity, read_graph, store_graph
+from linkweave.session import path_exists
 from linkweave.sources import link_dump
 
 TOP_DEGREE = 10
@@ -39,6 +41,11 @@ def load_graph(spark: SparkSession, folder: str) -> g.LinkGraph:
     return g.build_graph(_lines(spark, folder))
 
 
+def stored_graph(spark: SparkSession, folder: str) -> g.LinkGraph:
+    """The same graph written once to the work folder, for reports that read it several times."""
+    return store_graph(spark, _records(spark, folder))
+
+
 def _titles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(link_dump.table_path(folder, "page_titles"))
 
@@ -107,7 +114,7 @@ def named_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct pages that link to each other, with the link counts both ways."""
-    return g.reciprocal_links(load_graph(spark, folder))
+    return g.reciprocal_links(stored_graph(spark, folder))
 
 
 def title_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +124,7 @@ def title_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjacency_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's distinct out-neighbours in ascending order."""
-    return g.adjacency_list(load_graph(spark, folder))
+    return g.adjacency_list(stored_graph(spark, folder))
 
 
 def adjacency_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +134,7 @@ def adjacency_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Row-normalised transition probabilities; dangling rows absent."""
-    return g.transition_matrix(load_graph(spark, folder))
+    return g.transition_matrix(stored_graph(spark, folder))
 
 
 # -- counts and degrees -----------------------------------------------------------
@@ -145,7 +152,7 @@ def approx_count_nodes(spark: SparkSession, folder: str, rsd: float = 0.01) -> D
     ``rsd = 0.01`` the estimate stays well inside 5% of the exact count.
     """
     records = _records(spark, folder)
-    ids = records.select("id").unionByName(records.select(F.explode("entries.dst").alias("id")))
+    ids = records.select(F.explode(F.concat(F.array("id"), "entries.dst")).alias("id"))
     return ids.agg(F.approx_count_distinct("id", rsd).cast("double").alias("n_estimate"))
 
 
@@ -224,7 +231,7 @@ def out_degree_lookup(spark: SparkSession, folder: str, k: int | None = None) ->
 
     Without ``k`` the node with the most distinct out-links is looked up.
     """
-    degrees = g.out_degree(load_graph(spark, folder))
+    degrees = g.out_degree(stored_graph(spark, folder))
     if k is None:
         first = stats.top_k(degrees, degree_order(), 1).select("id").first()
         if first is None:
@@ -245,17 +252,27 @@ def sample_degrees(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed:
 
 def degree_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of all non-dangling out-degrees."""
-    return stats.equal_width_histogram(spark, g.out_degree(load_graph(spark, folder)), "out_degree", bins)
+    return stats.equal_width_histogram(spark, g.out_degree(stored_graph(spark, folder)), "out_degree", bins)
 
 
 def sampled_degree_histogram(
     spark: SparkSession, folder: str, bins: int = 50, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """50-bin histogram of a 1,000-node out-degree sample (the sample's own range)."""
-    sample = sample_degrees(spark, folder, n, seed)
+    sample = stats.seeded_sample(g.out_degree(stored_graph(spark, folder)), n, seed)
     return stats.equal_width_histogram(spark, sample, "out_degree", bins)
 
 
+def resumed_graph(spark: SparkSession, folder: str, run_dir: str | None) -> g.LinkGraph:
+    """The stored graph, taken from ``run_dir`` when an earlier run has built it there from the same files."""
+    if run_dir is None:
+        return stored_graph(spark, folder)
+    kept = f"{run_dir}/graph-{files_identity(spark, link_dump.table_path(folder, 'link_lines'))}"
+    if path_exists(spark, f"{kept}/vertices/_SUCCESS"):
+        return read_graph(spark, kept)
+    return store_graph(spark, _records(spark, folder), kept)
+
+
 # -- PageRank and walks -------------------------------------------------------------
 
 
@@ -265,13 +282,13 @@ def _n_nodes(graph: g.LinkGraph) -> int:
 
 def init_graph(spark: SparkSession, folder: str) -> DataFrame:
     """One start record per vertex: rank 1/N, sorted neighbour list, out-degree."""
-    graph = load_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     return g.init_graph(graph, _n_nodes(graph))
 
 
 def node_lookup(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     """The start record of node ``k`` (the smallest vertex id when ``k`` is not given)."""
-    graph = load_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     if k is None:
         first = graph.vertices.agg(F.min("id").alias("id")).first()
         k = first["id"] if first else None
@@ -286,19 +303,19 @@ def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each vertex receives from its in-links when every vertex starts at 1/N."""
-    graph = load_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     return pr.rank_contributions(graph, _n_nodes(graph))
 
 
 def pagerank_step(spark: SparkSession, folder: str, alpha: float = 0.15) -> DataFrame:
     """Ranks after one weighted PageRank update of the start ranks."""
-    graph = load_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     return pr.pagerank_step(graph, _n_nodes(graph), alpha).select("id", "rank")
 
 
 def rank_mass(spark: SparkSession, folder: str, alpha: float = 0.15) -> DataFrame:
     """Dangling mass and total mass after one PageRank step."""
-    graph = load_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     ranks = pr.pagerank_step(graph, _n_nodes(graph), alpha)
     return ranks.agg(
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling_mass"),
@@ -306,31 +323,30 @@ def rank_mass(spark: SparkSession, folder: str, alpha: float = 0.15) -> DataFram
     )
 
 
-def _materialized_graph(spark: SparkSession, folder: str, run_dir: str | None = None) -> g.LinkGraph:
-    from linkweave.plans.graph_store import materialize_records
-
-    return materialize_records(spark, _records(spark, folder), run_dir)
-
+def pagerank(
+    spark: SparkSession, folder: str, steps: int = 10, alpha: float = 0.15, run_dir: str | None = None
+) -> DataFrame:
+    """Weighted PageRank of every vertex after exactly ``steps`` steps.
 
-def pagerank(spark: SparkSession, folder: str, steps: int = 10, alpha: float = 0.15) -> DataFrame:
-    """Weighted PageRank of every vertex after exactly ``steps`` steps."""
-    return pr.pagerank(spark, _materialized_graph(spark, folder), steps, alpha).ranks
+    With ``run_dir`` a stopped run resumes there from its last finished step, if the dump's files are still the same.
+    """
+    return pr.pagerank(spark, resumed_graph(spark, folder, run_dir), steps, alpha, run_dir).ranks
 
 
 def pagerank_trace(spark: SparkSession, folder: str, steps: int = 10, alpha: float = 0.15) -> DataFrame:
     """Per step: dangling mass fed in, total mass and L1 change of the ten-step run."""
-    return pr.trace(pr.pagerank(spark, _materialized_graph(spark, folder), steps, alpha))
+    return pr.trace(pr.pagerank(spark, stored_graph(spark, folder), steps, alpha))
 
 
 def pagerank_converged(spark: SparkSession, folder: str, tol: float = 1e-6, cap: int = 30) -> DataFrame:
     """Weighted PageRank until the L1 change is below ``tol`` (at most ``cap`` steps)."""
-    result = pr.pagerank_converged(spark, _materialized_graph(spark, folder), tol, cap)
+    result = pr.pagerank_converged(spark, stored_graph(spark, folder), tol, cap)
     return result.ranks.select("id", "rank", F.lit(result.steps).cast("int").alias("steps"))
 
 
 def pagerank_unweighted(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
     """Graph-library PageRank (unit weights, no dangling term), rescaled to sum to N."""
-    return pr.pagerank_unweighted(spark, _materialized_graph(spark, folder), steps).ranks
+    return pr.pagerank_unweighted(spark, stored_graph(spark, folder), steps).ranks
 
 
 def top_ranked(spark: SparkSession, folder: str, k: int = TOP_RANKED) -> DataFrame:
@@ -351,7 +367,7 @@ def top_ranked_named(spark: SparkSession, folder: str, k: int = TOP_RANKED) -> D
 
 def rank_comparison(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
     """Weighted and unweighted PageRank side by side, with positions in both orderings."""
-    graph = _materialized_graph(spark, folder)
+    graph = stored_graph(spark, folder)
     weighted = pr.pagerank(spark, graph, steps).ranks
     unweighted = pr.pagerank_unweighted(spark, graph, steps).ranks
     w_pos = stats.positions(spark, weighted, stats.rank_order(), "weighted_pos")
@@ -363,11 +379,11 @@ def rank_comparison(spark: SparkSession, folder: str, steps: int = 10) -> DataFr
 
 def link_graph_markov_steps(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
     """Random-walk distribution after ``steps`` steps from the uniform start, no teleport."""
-    return pr.random_walk(spark, _materialized_graph(spark, folder), steps).ranks.select(
+    return pr.random_walk(spark, stored_graph(spark, folder), steps).ranks.select(
         "id", F.col("rank").alias("prob")
     )
 
 
 def link_graph_markov_trace(spark: SparkSession, folder: str, steps: int = 10) -> DataFrame:
     """Per step of the walk: remaining mass, mass on dangling vertices, largest change."""
-    return pr.walk_trace(pr.random_walk(spark, _materialized_graph(spark, folder), steps))
+    return pr.walk_trace(pr.random_walk(spark, stored_graph(spark, folder), steps))

@@ -27,17 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave.functions.adjacency import entries_to_map
+from linkweave.session import STATE_STORE
 from linkweave.sources.link_dump import LINE_SCHEMA, parsed_lines
 
 
-def line_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of raw lines (``line_no, file_name, value``) from Parquet files in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+# New files that one micro-batch takes in, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the rows of a Parquet table, which may be one file or a folder that part files arrive in.
+
+    The file source takes folders and patterns, but not the path of a file. Putting the last character in brackets
+    makes the path a pattern that only it matches, and works for both.
+    """
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def line_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of raw lines (``line_no, file_name, value``) from the Parquet table at ``path``."""
+    return file_stream(spark, path, LINE_SCHEMA, max_files)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -78,6 +88,7 @@ def ingested_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_out_degree(lines: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running edge weights in the state store; changed edges go to ``<out>/edge_updates``."""
+    lines.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     records = parsed_lines(lines).filter(F.col("reason").isNull())
     weights = (
         records.select(F.col("id").alias("src"), F.inline("entries"))
@@ -116,6 +127,7 @@ def start_graph_counts(lines: DataFrame, out_dir: str, available_now: bool = Tru
     Every line adds one row keyed by its source id (null for an invalid line) that
     counts the line; every neighbour adds a row that only declares the node.
     """
+    lines.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     parsed = parsed_lines(lines)
     own = parsed.select(
         F.col("id"),

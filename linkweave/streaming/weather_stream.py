@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave.plans.weather_reports import CUTOFF, WEATHER_SCHEMA, before_cutoff
+from linkweave.streaming.link_stream import FILES_PER_BATCH, file_stream
 
 
-def weather_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of observations from Parquet files in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(WEATHER_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def weather_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of observations from the Parquet table at ``path``, with the declared schema."""
+    return file_stream(spark, path, WEATHER_SCHEMA, max_files)
 
 
 def start_cutoff_sink(
