@@ -57,13 +57,24 @@ def pagerank_converged(
     alpha: float = 0.15,
     run_dir: str | None = None,
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
+) -> RunResult:
+    """Weighted PageRank until the L1 change of a step falls below ``tol`` (at most ``cap`` steps)."""
+    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold).run(cap, tol=tol)
+
+
+def pagerank_settled(
+    spark: SparkSession,
+    graph: LinkGraph,
+    change: float,
+    alpha: float = 0.15,
+    cap: int = 500,
     start: DataFrame | None = None,
 ) -> RunResult:
-    """Weighted PageRank until the L1 change of a step falls below ``tol`` (at most ``cap`` steps).
+    """Weighted PageRank until no rank changes by more than the fraction ``change`` of itself in a step.
 
     ``start`` gives other first ranks than 1/N: ``id, dangling, rank`` of every vertex, summing to 1.
     """
-    return RankRun(spark, graph, weighted_pagerank_rule(alpha), run_dir, hot_threshold, start=start).run(cap, tol=tol)
+    return RankRun(spark, graph, weighted_pagerank_rule(alpha), start=start).run(cap, tol=change, measure="relative")
 
 
 def pagerank_unweighted(

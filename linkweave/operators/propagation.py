@@ -240,8 +240,11 @@ class RankRun:
         write_note(self.spark, f"{self.run_dir}/steps/{step:05d}.json", json.dumps(self._stats[step]))
         return self._stats[step]
 
-    def run(self, steps: int, tol: float | None = None) -> RunResult:
-        """Run until ``steps`` steps are finished, or until the L1 change drops below ``tol``."""
+    def run(self, steps: int, tol: float | None = None, measure: str = "l1") -> RunResult:
+        """Run until ``steps`` steps are finished, or until the change drops below ``tol``.
+
+        The change is the sum of all changes (``l1``) or the largest as a fraction of its rank (``relative``).
+        """
         rule = self.rule
         n = self.graph.vertices.count()
         ready = [t for t in self._stats if t <= steps and path_exists(self.spark, self.ranks_path(t) + "/_SUCCESS")]
@@ -252,7 +255,7 @@ class RankRun:
             self._write_ranks(first.select("id", "dangling", "rank", F.lit(None).cast("double").alias("prev")), 0)
         stats = self._stats[step]
         base = rule.base / n if (rule.per_node_base and n) else rule.base
-        settled = lambda: tol is not None and step > 0 and stats["l1"] is not None and stats["l1"] < tol
+        settled = lambda: tol is not None and step > 0 and stats[measure] is not None and stats[measure] < tol
         while step < steps and n and not settled():
             trans = self._transitions()
             ranks = self.spark.read.parquet(self.ranks_path(step)).select("id", "dangling", "rank")
@@ -291,4 +294,5 @@ def _stat_columns() -> list:
         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         F.sum(change).alias("l1"),
         F.max(change).alias("maxc"),
+        F.max(F.try_divide(change, F.col("rank"))).alias("relative"),
     ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkweave.operators import graph as g
 from linkweave.operators import pagerank as pr
 from linkweave.operators import stats
-from linkweave.operators.titles import attach_titles, page_index, title_coverage
+from linkweave.operators.titles import attach_titles, page_index, title_collisions, title_coverage
 from linkweave.plans.graph_store import files_identity, read_graph, store_graph
 from linkweave.session import path_exists
 from linkweave.sources import link_dump
@@ -122,6 +122,11 @@ def title_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     return title_coverage(load_graph(spark, folder).vertex_ids(), _titles(spark, folder))
 
 
+def title_collisions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Page ids whose titles coincide once case and Unicode form are ignored."""
+    return title_collisions(_titles(spark, folder))
+
+
 def adjacency_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each vertex's distinct out-neighbours in ascending order."""
     return g.adjacency_list(stored_graph(spark, folder))

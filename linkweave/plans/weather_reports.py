@@ -7,7 +7,7 @@ and Spark pushes it into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkweave.session import new_run_dir
@@ -66,3 +66,51 @@ def weather_cutoff_roundtrip(
     out_path = out_path or new_run_dir(spark, "weather-before-cutoff")
     weather_before_cutoff(spark, folder, cutoff).write.mode("overwrite").parquet(out_path)
     return summary(spark.read.schema(WEATHER_SCHEMA).parquet(out_path))
+
+
+FIRST_HOUR, LAST_HOUR = "2015-01-01 00:00:00", "2015-01-31 23:00:00"
+
+
+def weather_station_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day of observation: reports by type, and the share that was loaded a day late or more."""
+    reports = scan_weather(spark, folder).distinct().filter(F.col("obs_time").isNotNull())
+    of_type = lambda kind: F.count(F.when(F.col("report_type") == kind, 1)).alias(f"n_{kind}")
+    late = F.col("ingested_at") >= F.col("obs_time") + F.expr("INTERVAL 24 HOURS")
+    return reports.groupBy("station", F.col("obs_time").cast("date").alias("day")).agg(
+        F.count("*").alias("n_reports"),
+        *map(of_type, ("hourly", "special", "daily")),
+        F.avg(late.cast("int")).alias("late_share"),
+    )
+
+
+def weather_features_hourly(
+    spark: SparkSession, folder: str, first: str = FIRST_HOUR, last: str = LAST_HOUR
+) -> DataFrame:
+    """The last reading of each kind that was known at every full hour, per station.
+
+    A reading is known from the first full hour at which it has been both made and loaded. Readings are reduced to the
+    latest of each station and hour before they are carried forward, so a busy station costs no more than a quiet one.
+    """
+    obs = scan_weather(spark, folder)
+    known = F.greatest("obs_time", "ingested_at")
+    full = known.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(known))
+    since = F.greatest(F.when(full < known, full + F.expr("INTERVAL 1 HOUR")).otherwise(full), ntz(first))
+    kinds = ("temp_c", "pressure_hpa", "wind_speed_ms")
+
+    def latest(kind: str) -> Column:
+        usable = F.col(kind).isNotNull() & ~F.isnan(kind)
+        return F.max(F.when(usable, F.struct("obs_time", "ingested_at", kind))).alias(kind)
+
+    readings = (
+        obs.filter("obs_time IS NOT NULL AND ingested_at IS NOT NULL")
+        .withColumn("hour", since)
+        .filter(F.col("hour") <= ntz(last))
+        .groupBy("station", "hour")
+        .agg(*map(latest, kinds))
+    )
+    hours = F.explode(F.sequence(ntz(first), ntz(last), F.expr("INTERVAL 1 HOUR")))
+    every = obs.select("station").distinct().select("station", hours.alias("hour"))
+    so_far = Window.partitionBy("station").orderBy("hour")
+    return every.join(readings, ["station", "hour"], "left").select(
+        "station", "hour", *(F.max(kind).over(so_far)[kind].alias(kind) for kind in kinds)
+    )
