@@ -230,6 +230,7 @@ class RankRun:
             table = self.spark.read.parquet(path)
             n_parts = max(shuffle_partitions(self.spark), table.count() // EDGES_PER_PARTITION)
             self._cached = table.repartition(n_parts, *built.keys).persist(StorageLevel.MEMORY_AND_DISK)
+            self._cached.count()  # only a filled cache tells the planner how it is partitioned
             self._trans = Transitions(table=self._cached, hot=hot, n_hot=built.n_hot)
         return self._trans
 

@@ -32,4 +32,4 @@ def files_identity(spark: SparkSession, path: str) -> str:
     """A short name for the present files of a table: their paths, sizes and times of change, not their contents."""
     files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-    return f"{total[0]}-{(total[1] or 0) % 2**64:016x}".replace(".", "")
+    return f"{total[0]}-{int(total[1] or 0) % 2**64:016x}"
