@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: deduplication, labelling, scoring, tokenising, sharding."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package travel to the executors with the job, so it need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
