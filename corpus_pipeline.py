@@ -18,8 +18,9 @@ from linkweave.llm.simhash_dedup import near_duplicates
 from linkweave.llm.tables import broadcast_if_small, id_order, stored
 from linkweave.session import new_run_dir
 
-# A text is taken to be in a language when at least this share of its words is.
-LEAST_SHARE = 0.5
+# A text is taken to be in a language when at least this share of its words is. Short texts and those that switch between
+# two languages lie around a half; noise in no language lies near an equal share of all.
+LEAST_SHARE = 0.35
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
