@@ -13,9 +13,10 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,9 +25,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.llm.tables import texts_in_python
+
 MODEL = "piece_bpe_32k.model"
 # Distinct words a task remembers before it starts afresh.
-MEMORY = 250_000
+MEMORY = 150_000
 
 
 @dataclass
@@ -56,10 +59,16 @@ class Vocabulary:
             scores = {i: -math.log(2 - score) for i, score in scores.items()}
         return cls(texts, scores, byte_ids)
 
+    def decoder(self) -> Callable[[Iterable[int]], str]:
+        """A function from piece identifiers to their text, without the space before its first word."""
+        known = {i: text.encode() for i, text in self.texts.items()}
+        known |= {piece: bytes([value]) for value, piece in enumerate(self.byte_ids)}
+        return lambda pieces: b"".join(map(known.__getitem__, pieces)).decode()[1:]
+
 
 @dataclass
-class Codec:
-    """Encoder and decoder for one vocabulary. Identifiers travel as packed 32-bit integers."""
+class Encoder:
+    """Encoder for one vocabulary. It remembers the pieces of words as packed 32-bit integers."""
 
     vocabulary: Vocabulary
     known: dict[str, bytes] = field(default_factory=dict)
@@ -76,15 +85,18 @@ class Codec:
             self.automaton.add_word(text, (len(text), piece, scores[piece]))
         if texts:
             self.automaton.make_automaton()
-        inside = any(" " in text.lstrip(" ") for text in texts.values())
-        letters = "".join(map(re.escape, sorted(alphabet - {" "}))) or r"\0"
-        # Without pieces that span a space, every word is searched on its own, with the spaces before it.
-        self.units = re.compile(f"[ {letters}]+|[^ {letters}]" if inside else f" *[{letters}]+| +|[^ {letters}]")
+        escape = lambda characters: "".join(map(re.escape, sorted(characters))) or r"\0"
+        visible, alpha = alphabet - {" "}, {character for character in alphabet if character.isalpha()}
+        after_alpha = {pair[1] for text in texts.values() for pair in pairwise(text) if pair[0].isalpha()}
+        if any(" " in text.lstrip(" ") for text in texts.values()):
+            units = f"[ {escape(visible)}]+"
+        else:
+            # No piece spans a space, so every word is searched on its own, with the spaces before it; and it ends at
+            # a character that no piece has after a letter, as most punctuation is.
+            units = f" *[{escape(alpha)}]++(?![{escape(visible & after_alpha)}])| *[{escape(visible)}]+| +"
+        self.units = re.compile(f"{units}|[^ {escape(visible)}]")
         self.alphabet = alphabet | {" "} if texts else set()
         self.ring = 1 << max((len(text) for text in texts.values()), default=1).bit_length()
-        self.bytes_of = {i: text.encode() for i, text in texts.items()} | {
-            piece: bytes([value]) for value, piece in enumerate(self.vocabulary.byte_ids)
-        }
 
     def _spell(self, text: str) -> list[int]:
         return [self.vocabulary.byte_ids[value] for value in text.encode()]
@@ -122,16 +134,12 @@ class Codec:
         known, search = self.known.get, self.__missing__
         return np.frombuffer(b"".join([known(unit) or search(unit) for unit in self.units.findall(f" {text}")]), np.int32)
 
-    def decode(self, pieces: list[int]) -> str:
-        """The text of piece identifiers, without the space before its first word."""
-        return b"".join(map(self.bytes_of.__getitem__, pieces)).decode()[1:]
-
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    codec = Codec(vocabulary)
+    encoder = Encoder(vocabulary)
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
-        rows = [codec.encode(text.as_py() or "") for text in texts]
+        rows = [encoder.encode(text.as_py() or "") for text in texts]
         offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
         values = pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32))
         pieces = pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
@@ -140,10 +148,10 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    codec = Codec(vocabulary)
+    decode = vocabulary.decoder()
     for batch in batches:
         pieces = batch.column(batch.num_columns - 1)
-        texts = [codec.decode(row.values.to_numpy()) if row.is_valid else None for row in pieces]
+        texts = [decode(row.values.to_numpy()) if row.is_valid else None for row in pieces]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
 
@@ -157,7 +165,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Iterable[str] =
     A null text has null pieces, an empty one none.
     """
     kept = docs.select(*(name for name in keep if name not in ("pieces", "text")))
-    read = docs.select(*kept.columns, "text")
+    read = texts_in_python(docs).select(*kept.columns, "text")
     return read.mapInArrow(partial(_encode, vocabulary=vocabulary), _with(kept, "pieces array<int>"))
 
 

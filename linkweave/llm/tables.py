@@ -13,6 +13,8 @@ from linkweave.session import new_run_dir
 # ASCII white space: space and the controls from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+BATCH_BYTES = 6 << 20
+
 # Rows of a few numbers each that every executor can hold as one hash table.
 BROADCAST_ROWS = 500_000
 
@@ -24,6 +26,15 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_in_python(docs: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python in batches of a few megabytes, however long the texts are.
+
+    This sets the session's ``spark.sql.execution.arrow.maxBytesPerBatch``; a longer text makes a batch of its own.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when a stored table's counted rows stay within ``max_rows``.
 

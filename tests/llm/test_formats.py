@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from linkweave.llm.preference_format import format_preferences
-from linkweave.llm.sentencepiece_codec import Codec, Vocabulary, decode_pieces, encode_texts
+from linkweave.llm.sentencepiece_codec import Encoder, Vocabulary, decode_pieces, encode_texts
 from linkweave.llm.sharding import assign_shards, write_shards
 
 
@@ -29,10 +29,10 @@ def best_score(text, vocabulary):
 
 
 def test_best_paths(vocabulary):
-    codec = Codec(vocabulary)
+    codec, decode = Encoder(vocabulary), vocabulary.decoder()
     for text in ("the harbour", "  two  spaces ", "Ünïcödé und Straße", "antidisestablishmentarianism", "日本語 text", "x" * 50):
         pieces = codec.encode(text)
-        assert codec.decode(pieces) == text
+        assert decode(pieces) == text
         assert sum(vocabulary.scores[i] for i in pieces if i in vocabulary.scores) == pytest.approx(best_score(f" {text}", vocabulary))
 
 
@@ -47,11 +47,11 @@ def test_every_text_survives(docs, nothing, rows, vocabulary, spark):
 
 def test_a_small_vocabulary():
     vocabulary = Vocabulary({300: " a", 301: "b", 302: "ab", 303: " "}, {300: -1.0, 301: -1.0, 302: -1.5, 303: -3.0}, list(range(256)))
-    codec = Codec(vocabulary)
+    codec, decode = Encoder(vocabulary), vocabulary.decoder()
     assert codec.encode("ab ab").tolist() == [300, 301, 300, 301]
     assert codec.encode("bab").tolist() == [303, 301, 302]
     assert codec.encode("c").tolist() == [303, ord("c")]
-    assert codec.encode("a a").tolist() == [300, 300] and codec.decode(codec.encode("ba a?")) == "ba a?"
+    assert codec.encode("a a").tolist() == [300, 300] and decode(codec.encode("ba a?")) == "ba a?"
 
 
 def test_preferences(spark):
