@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkweave.llm.tables import texts_in_python
+
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 # Texts are labelled in stretches of about this many characters, which bounds the memory of very long ones.
-STRETCH = 1 << 17
+STRETCH = 1 << 15
 # Characters labelled together, and distinct words a task remembers before it starts afresh.
-BATCH_CHARS = 1 << 22
-MEMORY = 400_000
+BATCH_CHARS = 1 << 21
+MEMORY = 150_000
 
 
 def letters(word: str) -> str:
@@ -248,6 +250,6 @@ def identify_languages(
     labelled = docs.filter(learn_from) if learn_from is not None else docs
     model = train(training_sample(labelled, per_language, sample_chars))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+    return texts_in_python(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         partial(_predict, model=model), f"doc_id {kind}, text_key bigint, lang_pred string, score double"
     )

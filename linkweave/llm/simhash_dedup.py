@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.tables import broadcast_if_small, stored
+from linkweave.llm.tables import broadcast_if_small, stored, texts_in_python
 from linkweave.operators.components import connected_components
 
 MAX_BITS = 3
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     printed = F.pandas_udf(lambda texts: texts.map(lambda text: simhash(text, shingle)).astype("uint64").astype("int64"), "bigint")
-    marked = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), printed("text").alias("print")), "fingerprints")
+    marked = stored(texts_in_python(docs).select("doc_id", F.xxhash64("text").alias("text_key"), printed("text").alias("print")), "fingerprints")
     distinct = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     keyed = distinct.select("print").mapInArrow(_expand, "key bigint, print bigint")
     found = stored(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkweave.llm.tables import id_order, stored
+from linkweave.llm.tables import id_order, stored, texts_in_python
 
 GRAM = 32
 # Bytes hashed together, and bytes of stretches sorted together.
@@ -332,7 +332,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, block: int = BLO
     """
     if not 2 * GRAM <= length <= 250:
         raise ValueError("length must be between 64 and 250")
-    texts = docs.select(
+    texts = texts_in_python(docs).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         id_order(F.col("doc_id")).alias("doc"),
         F.hash("text").alias("mark"),
