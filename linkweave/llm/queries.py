@@ -43,7 +43,7 @@ def repeated_line_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the words inside benchmark passages, the items they come from, and the verdict."""
+    """Per document: the words inside benchmark passages, the items they come from, and whether that is too many."""
     found = benchmark_overlap(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.select(
         "doc_id",
