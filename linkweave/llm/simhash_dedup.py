@@ -125,7 +125,8 @@ def links(key: np.ndarray, prints: np.ndarray, max_bits: int = MAX_BITS) -> tupl
     while len(at):
         step += 1
         at = at[at + step < ends[at]]
-        close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+        # Unsigned, because the count of a signed number is that of its absolute value.
+        close = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= max_bits]
         pairs.append((index[close], index[close + step]))
         held += len(close)
         if held > 1 << 20 or not len(at):

@@ -15,7 +15,7 @@ from texts import LOWER, SCHEMA, SPACES, by_id
 
 from linkweave.llm.exact_dedup import exact_duplicates
 from linkweave.llm.line_dedup import drop_repeated_lines
-from linkweave.llm.simhash_dedup import fuzzy_keys, golay_tables, near_duplicates, simhash
+from linkweave.llm.simhash_dedup import fuzzy_keys, golay_tables, links, near_duplicates, simhash
 from linkweave.llm.substring_dedup import remove_repeated_strings, repeated_windows
 
 LAST = float("inf")
@@ -108,6 +108,17 @@ def test_fingerprints_within_three_bits_share_a_key():
     assert shared.all()
 
 
+def test_links_join_exactly_the_fingerprints_within_three_bits():
+    flips = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    far = [sum(1 << bit for bit in bits) for bits in combinations(range(58, 64), 4)] + [2**64 - (1 << 48)]
+    for base in (0, 0x9E3779B97F4A7C15):
+        for changes, joined in ((flips, True), (far, False)):
+            pairs = np.array([(base, base ^ change) for change in changes], np.uint64).view(np.int64)
+            a, _ = links(np.repeat(np.arange(len(pairs)), 2), pairs.ravel())
+            # Every pair has the base in common, so each joined pair adds one link.
+            assert len(a) == (len(pairs) if joined else 0)
+
+
 def plain_simhash(text):
     words = (text or "").translate(LOWER).encode().split()
     runs = [b" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or [b" ".join(words)] * bool(words)
