@@ -18,9 +18,8 @@ from linkweave.llm.simhash_dedup import near_duplicates
 from linkweave.llm.tables import broadcast_if_small, id_order, stored
 from linkweave.session import new_run_dir
 
-# A text is taken to be in a language when at least this share of its words is. Short texts and those that switch between
-# two languages lie around a half; noise in no language lies near an equal share of all.
-LEAST_SHARE = 0.35
+# How well a text must suit the learned languages, alone or mixed. Language lies near 1 and random letters around a half.
+LEAST_FIT = 0.6
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -37,8 +36,8 @@ def _one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose words are in no one language."""
-    found = identify_languages(docs).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    """Drop documents without letters and those whose words suit no language; how many languages a text mixes does not matter."""
+    found = identify_languages(docs).filter((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= LEAST_FIT))
     return _only(docs, stored(found.select("doc_id", "text_key"), "known-languages"))
 
 

@@ -52,41 +52,73 @@ def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray
     return np.concatenate(owners), np.concatenate(features)
 
 
+def known_share(words: list[str], owner: np.ndarray, feature: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The share of each word's n-grams that are ``known``; a word of n letters has 3n."""
+    grams = feature < BUCKETS
+    found = np.bincount(owner[grams], known[feature[grams]], len(words))
+    return found / np.maximum(1, 3 * np.array([len(word) for word in words], np.int64))
+
+
+def familiar(texts: list[tuple[str, str]], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``texts``, and for each language the mean share of a word's n-grams that other texts hold too."""
+    holders, parts = np.zeros(BUCKETS, np.int64), []
+    for language, text in texts:
+        words = [word for word in map(letters, text.lower().split()) if word]
+        if words:
+            owner, feature = word_features(words, {})
+            holders[np.unique(feature)] += 1
+            parts.append((languages.index(language), words, owner, feature))
+    shares, sizes = np.zeros(len(languages)), np.zeros(len(languages))
+    for language, words, owner, feature in parts:
+        shares[language] += known_share(words, owner, feature, holders > 1).sum()
+        sizes[language] += len(words)
+    return holders > 0, shares / np.maximum(1, sizes)
+
+
 @dataclass
 class LanguageModel:
-    """Learned weights: one row per feature, log transition scores, and the frequent words that have features."""
+    """Learned weights: one row per feature, log transition scores, and the frequent words that have features.
+
+    ``known`` marks the n-grams met in learning, and ``usual`` is the share of them in new words of each language.
+    """
 
     languages: list[str]
     lexicon: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
+    known: np.ndarray
+    usual: np.ndarray
 
-    def emissions(self, words: list[str]) -> np.ndarray:
-        """Scores of each word for each language, scaled to a largest value of one; a word without letters is neutral."""
+    def emissions(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each word for each language, and the share of its n-grams that are known.
+
+        The scores are scaled to a largest value of one; a word without letters is neutral.
+        """
         plain = [letters(word) for word in words]
         owner, feature = word_features(plain, self.lexicon)
         scores = np.stack([np.bincount(owner, column[feature], len(words)) for column in self.weights.T], axis=1)
         scores[[not word for word in plain]] = 0
-        return np.exp(scores - scores.max(1, keepdims=True))
+        return np.exp(scores - scores.max(1, keepdims=True)), known_share(plain, owner, feature, self.known)
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Per text, the expected number of words in each language, over words with letters."""
-        return self._label(texts, defaultdict(int), [])
+        return self._label(texts, defaultdict(int), [])[:, :-1]
 
     def _label(self, texts: list[str], index: defaultdict, table: list[np.ndarray]) -> np.ndarray:
+        """Per text, the words in each language, and in the last column the sum of their known shares."""
         if not self.languages:
-            return np.zeros((len(texts), 0))
-        known = len(index)
+            return np.zeros((len(texts), 1))
+        before = len(index)
         index.default_factory = index.__len__
         rows = [np.fromiter(map(index.__getitem__, text.lower().split()), np.int64) for text in texts]
-        if len(index) > known:
-            fresh = list(index)[known:]
+        if len(index) > before:
+            fresh = list(index)[before:]
             spoken = np.array([any(map(str.isalpha, word)) for word in fresh])
-            table.append(np.column_stack([self.emissions(fresh), spoken]))
+            table.append(np.column_stack([*self.emissions(fresh), spoken]))
             table[:] = [np.concatenate(table)]
         sizes = np.array([len(row) for row in rows])
         order = np.argsort(-sizes, kind="stable")
-        total = np.zeros((len(texts), len(self.languages)))
+        total = np.zeros((len(texts), len(self.languages) + 1))
         if not sizes.any():
             return total
         ids = np.concatenate([rows[i] for i in order])
@@ -94,7 +126,9 @@ class LanguageModel:
         starts = np.cumsum(sizes) - sizes
         active = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")  # texts that still have a word
         step = np.exp(self.transitions)
-        emitted, spoken = table[0][ids, :-1], table[0][ids, -1:]
+        emitted, known, spoken = table[0][ids, :-2], table[0][ids, -2], table[0][ids, -1:]
+        filled = sizes > 0
+        total[filled, -1] = np.add.reduceat(known, starts[filled])
         forward = np.empty_like(emitted)
         state = np.full((len(texts), len(self.languages)), 1.0)
         for t, n in enumerate(active):
@@ -107,9 +141,9 @@ class LanguageModel:
             n = active[t]
             at = starts[:n] + t
             both = forward[at] * back[:n]
-            total[:n] += both / both.sum(1, keepdims=True) * spoken[at]
-            before = (emitted[at] * back[:n]) @ step.T
-            back[:n] = before / before.sum(1, keepdims=True)
+            total[:n, :-1] += both / both.sum(1, keepdims=True) * spoken[at]
+            ahead = (emitted[at] * back[:n]) @ step.T
+            back[:n] = ahead / ahead.sum(1, keepdims=True)
         result = np.empty_like(total)
         result[order] = total
         return result
@@ -140,7 +174,7 @@ def train(texts: list[tuple[str, str]], rounds: int = 60, span: int = 64, seed:
     counts = np.bincount(ids, minlength=len(types))
     lexicon = {str(types[i]): n for n, i in enumerate(np.nonzero(counts >= 5)[0])}
     size = len(languages)
-    model = LanguageModel(languages, lexicon, np.zeros((BUCKETS + len(lexicon), size)), np.zeros((size, size)))
+    model = LanguageModel(languages, lexicon, np.zeros((BUCKETS + len(lexicon), size)), np.zeros((size, size)), *familiar(texts, languages))
     if not stream or size < 2:
         return model
     ids, truth = ids.reshape(n_rows, span), truth[: n_rows * span].reshape(n_rows, span)
@@ -213,7 +247,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
     for batch in batches:
         texts = batch.column(batch.num_columns - 1)
         lengths = np.array([len(text.as_py() or "") for text in texts])
-        total = np.zeros((len(texts), len(model.languages)))
+        total = np.zeros((len(texts), len(model.languages) + 1))
         part: list[tuple[int, str]] = []
         held = 0
         for i in [*np.argsort(-lengths, kind="stable"), None]:
@@ -227,12 +261,14 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
                 if piece is not None:
                     part.append((int(i), piece))
                     held += len(piece)
-        words = total.sum(1)
+        total, known = total[:, :-1], total[:, -1]
+        words, usual = total.sum(1), total @ model.usual
+        fit = np.where(words > 0, np.where(usual > 0, known / np.maximum(usual, 1e-9), 1), 0).clip(0, 1)
         best = total.argmax(1) if model.languages else np.zeros(len(texts), np.int64)
         names = [model.languages[b] if n > 0 else UNKNOWN for b, n in zip(best, words, strict=True)]
         score = np.where(words > 0, total.max(1, initial=0) / np.maximum(words, 1e-9), 0).clip(0, 1)
         kept = [batch.column(i) for i in range(batch.num_columns - 1)]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(names, pa.string()), pa.array(score)], [*batch.schema.names[:-1], "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(names, pa.string()), pa.array(score), pa.array(fit)], [*batch.schema.names[:-1], "lang_pred", "score", "fit"])
 
 
 def identify_languages(
@@ -245,11 +281,14 @@ def identify_languages(
     the text enters a prediction. A text that is null or has no letter is ``und`` with score 0, and so is every text
     when no row has a language. The score is the share of the text's words in the predicted language.
 
-    Returns ``doc_id, text_key`` (hash of the text), ``lang_pred, score``.
+    ``fit`` tells how well the words suit the learned languages, however many of them the text mixes: the n-grams known
+    from learning, compared with what new text in the same languages has. It is near 1 for language and low for noise.
+
+    Returns ``doc_id, text_key`` (hash of the text), ``lang_pred, score, fit``.
     """
     labelled = docs.filter(learn_from) if learn_from is not None else docs
     model = train(training_sample(labelled, per_language, sample_chars))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return texts_in_python(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        partial(_predict, model=model), f"doc_id {kind}, text_key bigint, lang_pred string, score double"
+        partial(_predict, model=model), f"doc_id {kind}, text_key bigint, lang_pred string, score double, fit double"
     )

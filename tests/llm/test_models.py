@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from texts import ENGLISH, GERMAN, sentence
 
+from corpus_pipeline import known_language
 from linkweave.llm.language_id import identify_languages, train
 from linkweave.llm.lm_scoring import fit_restaurants, score_texts, seat
 
@@ -31,6 +32,22 @@ def test_switches_within_a_text():
     assert (np.diag(model.transitions) > model.transitions.mean()).all()
 
 
+def test_texts_of_many_languages_stay_and_noise_goes(spark):
+    rng = random.Random(10)
+    words = {
+        "en": ENGLISH,
+        "de": GERMAN,
+        "fr": "le vieux homme avec sa femme dans une maison près du port où ils sont venus pour écrire cette lettre".split(),
+        "es": "el viejo hombre que estaba en la casa con su mujer cuando llegaron los barcos y nadie quiso hablar".split(),
+    }
+    rows = [(i, sentence(rng, words[lang], 40), lang) for i, lang in enumerate([*words] * 40)]
+    mixed = [(1000 + i, " ".join(sentence(rng, some, 12) for some in words.values()), None) for i in range(20)]
+    # Random letters, made up for the test.
+    noise = [(2000 + i, sentence(rng, ["".join(rng.choices("bcdfgjkpqvwxz", k=6)) for _ in range(40)], 40), None) for i in range(20)]
+    docs = spark.createDataFrame([*rows, *mixed, *noise], "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {i for i, *_ in [*rows, *mixed]}
+
+
 def test_languages_of_odd_texts(docs, nothing, rows):
     found = identify_languages(docs).collect()
     assert len(found) == len(rows)
