@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from texts import ENGLISH, GERMAN, sentence
 
 from corpus_pipeline import known_language
+from linkweave.llm import lm_scoring
 from linkweave.llm.language_id import identify_languages, train
-from linkweave.llm.lm_scoring import fit_restaurants, score_texts, seat
+from linkweave.llm.lm_scoring import STRENGTH, fit, score_texts, seat
 
 
 def test_held_out_languages(spark):
@@ -81,13 +82,35 @@ def test_scores_of_an_empty_table(nothing):
     assert score_texts(nothing).count() == 0
 
 
-def test_predictions_are_distributions():
-    rng = np.random.default_rng(3)
-    counts = rng.zipf(1.5, (20, 30)).clip(0, 5000) * (rng.random((20, 30)) < 0.4)
-    counts[3] = 0
-    predicted = fit_restaurants(counts)
-    assert np.allclose(predicted.sum(1), 1) and (predicted > 0).all()
-    assert np.allclose(fit_restaurants(np.zeros((3, 4), np.int64)), 0.25)
+def test_predictions_are_distributions(spark):
+    rng = random.Random(3)
+    texts = [(sentence(rng, (ENGLISH, GERMAN)[i % 2], rng.randrange(30)),) for i in range(200)]
+    model = fit(spark.createDataFrame(texts, "text string"))
+    words = {r.word: r for r in model.words.collect()}
+    own = {(r.context, r.word): r.own for r in model.pairs.collect()}
+    assert sum(r.p for r in words.values()) + model.unseen == pytest.approx(1)
+    for context, r in words.items():
+        chances = [(own.get((context, word), 0) + r.left * words[word].p) / (STRENGTH + r.n) for word in words]
+        assert min(chances) > 0 and sum(chances) + r.left * model.unseen / (STRENGTH + r.n) == pytest.approx(1)
+    assert fit(spark.createDataFrame([], "text string")).unseen == 1
+
+
+def test_rare_words_are_learned_in_context(spark):
+    # Each of 2,000 words is followed by one of its own; all of them end alike.
+    rows = [(i, f"a{i % 2000}xx b{i % 2000}xx") for i in range(6000)]
+    rows += [(10_000 + i, f"a{i}xx b{i}xx") for i in range(50)] + [(20_000 + i, f"a{i}xx b{i + 1}xx") for i in range(50)]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 10_000).collect()}
+    assert all(found[10_000 + i] > found[20_000 + i] + 2 for i in range(50))
+
+
+@pytest.mark.parametrize("held", [0, 20])
+def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch, held):
+    whole = score_texts(docs).collect()
+    monkeypatch.setattr(lm_scoring, "HELD_TERMS", held)
+    rounded = lambda rows: Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in rows)
+    parts = score_texts(docs).collect()
+    assert rounded(parts) == rounded(whole)
+    assert sum(r.score for r in parts) == pytest.approx(sum(r.score for r in whole), rel=0.02)
 
 
 def test_seating_matches_one_by_one():
