@@ -6,7 +6,7 @@ rendered once as the prompt; what follows becomes two completions, whose parts s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Turns of a conversation that share one output row.
@@ -21,6 +21,22 @@ def _body(turn: Column) -> Column:
     return F.concat(turn["text"], F.lit("<|end|>\n"))
 
 
+def _in_blocks(by_turn: DataFrame, block_turns: int) -> DataFrame:
+    """Add ``block``, from the position of each turn in its pair and not its number, which may have gaps.
+
+    Positions are counted within ranges of turn numbers, so that no task sorts a very long conversation whole.
+    """
+    ranged = by_turn.withColumn("range", F.floor(F.col("turn") / block_turns))
+    earlier = Window.partitionBy("pair_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("pair_id", "range").count().select(
+        F.col("pair_id").alias("range_pair"), F.col("range").alias("of_range"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    )
+    within = F.row_number().over(Window.partitionBy("pair_id", "range").orderBy("turn")) - 1
+    same = F.col("pair_id").eqNullSafe(F.col("range_pair")) & (F.col("range") == F.col("of_range"))
+    numbered = ranged.withColumn("within", within).join(ranges, same)
+    return numbered.withColumn("block", F.floor((F.col("before") + F.col("within")) / block_turns))
+
+
 def format_preferences(turns: DataFrame, learned_role: str = "assistant", block_turns: int = BLOCK_TURNS) -> DataFrame:
     """One training example for each pair of conversations.
 
@@ -44,7 +60,7 @@ def format_preferences(turns: DataFrame, learned_role: str = "assistant", block_
         by_turn.filter("chosen != rejected").groupBy("pair_id").agg(F.min("turn").alias("parts_at"))
         .withColumnRenamed("pair_id", "other_id")
     )
-    placed = by_turn.join(parted, F.col("pair_id").eqNullSafe(F.col("other_id")), "left").withColumn(
+    placed = _in_blocks(by_turn, block_turns).join(parted, F.col("pair_id").eqNullSafe(F.col("other_id")), "left").withColumn(
         "shared", F.col("parts_at").isNull() | (F.col("turn") < F.col("parts_at"))
     )
 
@@ -61,7 +77,7 @@ def format_preferences(turns: DataFrame, learned_role: str = "assistant", block_
 
     common = F.flatten(F.transform(F.array_sort(F.collect_list(F.when(F.col("shared"), F.struct("turn", "chosen")))), lambda t: t["chosen"]))
     return (
-        placed.groupBy("pair_id", F.floor(F.greatest(F.col("turn"), F.lit(0)) / block_turns).alias("block"))
+        placed.groupBy("pair_id", "block")
         .agg(
             F.count(F.when(F.col("shared"), 1)).alias("n_shared"),
             F.array_join(F.transform(common, lambda said: F.concat(_header(said), _body(said))), "").alias("prompt"),

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkweave.llm.preference_format import format_preferences
 from linkweave.llm.sentencepiece_codec import Encoder, Vocabulary, decode_pieces, encode_texts
@@ -75,6 +76,8 @@ def test_preferences(spark):
     assert found[None].prompt == "<|unknown|>\na<|end|>\n" and len(found) == 4
     blocks = format_preferences(frame.filter("pair_id = 1"), block_turns=2).orderBy("block").collect()
     assert [b.block for b in blocks] == [0, 1, 2] and "".join(b.prompt for b in blocks) == found[1].prompt
+    spaced = format_preferences(frame.withColumn("turn", F.col("turn") * 700 + 900)).filter("pair_id = 1").collect()
+    assert [tuple(row) for row in spaced] == [tuple(found[1])]
     assert format_preferences(frame.filter("false")).count() == 0
 
 
