@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import F3_LINES, data_dir, write_lines
+from samples import F3_LINES, data_dir, write_lines
 
 from linkweave.plans import link_reports as lr
 from linkweave.sources import link_dump

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import brute
 import pytest
-from conftest import write_lines
+from samples import write_lines
 
 from linkweave.plans import link_reports as lr
 from linkweave.plans import network_reports as nr

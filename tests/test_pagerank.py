@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import F3_LINES, F3_PAGERANK_20, F3_UNWEIGHTED_10, data_dir, write_lines
+from samples import F3_LINES, F3_PAGERANK_20, F3_UNWEIGHTED_10, data_dir, write_lines
 from pyspark.sql import functions as F
 
 from linkweave.operators import pagerank as pr

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import data_dir, write_lines
+from samples import data_dir, write_lines
 from pyspark.sql import functions as F
 
 from linkweave.plans import link_reports as lr

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from samples import data_dir
 
 from linkweave.plans import link_reports as lr
 from linkweave.plans import small_graph_reports as sr

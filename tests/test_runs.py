@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pytest
-from conftest import F3_LINES, F3_PAGERANK_20, data_dir, write_lines, write_small_graphs
+from samples import F3_LINES, F3_PAGERANK_20, data_dir, write_lines, write_small_graphs
 from pyspark.sql import functions as F
 
 from linkweave.operators import pagerank as pr

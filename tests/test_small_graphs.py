@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import data_dir, write_small_graphs
+from samples import data_dir, write_small_graphs
 
 from linkweave.plans import small_graph_reports as sr
 

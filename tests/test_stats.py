@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import write_lines
+from samples import write_lines
 from pyspark.sql import functions as F
 
 from linkweave.operators import stats

@@ -7,7 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import F3_LINES, write_lines
+from samples import F3_LINES, write_lines
 
 from linkweave.plans import link_reports as lr
 from linkweave.streaming import link_stream as ls

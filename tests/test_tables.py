@@ -6,7 +6,7 @@ import datetime
 import os
 
 import pytest
-from conftest import F3_LINES, write_lines
+from samples import F3_LINES, write_lines
 from pyspark.errors import AnalysisException
 
 from linkweave.plans import jobs
