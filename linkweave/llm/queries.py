@@ -10,6 +10,7 @@ from linkweave.llm.exact_dedup import exact_duplicates
 from linkweave.llm.language_id import identify_languages
 from linkweave.llm.line_dedup import drop_repeated_lines
 from linkweave.llm.lm_scoring import score_texts
+from linkweave.llm.passage_dedup import remove_repeated_passages
 from linkweave.llm.sentencepiece_codec import Vocabulary, decode_pieces, encode_texts
 from linkweave.llm.sharding import assign_shards
 from linkweave.llm.simhash_dedup import near_duplicates
@@ -87,3 +88,13 @@ def repeated_string_digest(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_strings(documents(spark, folder), length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those in runs of 35 words that occur anywhere else too, and the digest of the rest."""
+    return remove_repeated_passages(documents(spark, folder), length=35).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, passage: total + passage["n_words"]).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )

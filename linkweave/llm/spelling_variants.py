@@ -173,6 +173,7 @@ def group_spellings(words: DataFrame, ratio: int = 2) -> DataFrame:
 
     Returns ``word, form, root, n, n_near, form_n``; ``form`` and ``form_n`` are null for words that are usual themselves.
     """
+    words = stored(words.select("word", "n"), "counted-words")
     usual = -F.col("best.minus_n") >= ratio * F.col("n")
     table = stored(
         words.join(_near_words(words), "word", "left").select(
