@@ -5,10 +5,10 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.session import new_run_dir
+from linkweave.session import new_run_dir, remove_made
 
 # ASCII white space: space and the controls from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -26,6 +26,26 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Tables:
+    """Intermediate tables of one run in the shared work folder, which go as soon as nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession, kind: str):
+        self.spark, self.folder, self.paths = spark, new_run_dir(spark, kind), []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back; it must not be lazy on tables that were removed."""
+        self.paths.append(f"{self.folder}/{len(self.paths)}")
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def keep_last(self, count: int) -> None:
+        """Remove all tables but the ``count`` stored last."""
+        for i, path in enumerate(self.paths[: len(self.paths) - count]):
+            if path:
+                remove_made(self.spark, path)
+                self.paths[i] = None
+
+
 def texts_in_python(docs: DataFrame) -> DataFrame:
     """Have Spark hand rows to Python in batches of a few megabytes, however long the texts are.
 

@@ -14,7 +14,7 @@ from texts import ENGLISH, GERMAN, sentence
 from corpus_pipeline import known_language
 from linkweave.llm import lm_scoring
 from linkweave.llm.language_id import identify_languages, train
-from linkweave.llm.lm_scoring import STRENGTH, fit, score_texts, seat
+from linkweave.llm.lm_scoring import STRENGTH, Draws, fit, score_texts, seat
 
 
 def test_held_out_languages(spark):
@@ -116,9 +116,14 @@ def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch, held):
 def test_seating_matches_one_by_one():
     rng = np.random.default_rng(6)
     customers, pull, cut, n = 400, 3.0, 0.4, 3000
-    quick = seat(np.full(n, customers), np.full(n, pull), cut, rng)
+    quick = seat(np.full(n, customers), np.full(n, pull), cut, Draws(np.arange(n), 1))
     tables = np.ones(n)
     for seated in range(1, customers):
         tables += rng.random(n) * (pull + seated - cut * tables) < pull
     assert quick.mean() == pytest.approx(tables.mean(), rel=0.03)
     assert quick.max() <= customers
+
+
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark, docs):
+    scored = lambda table: sorted((r.doc_id or -1, r.n_tokens, round(r.score, 6)) for r in score_texts(table).collect())
+    assert scored(docs) == scored(docs.repartition(7, "text"))
