@@ -76,46 +76,42 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), word_list(F.col("text")).alias("words")
     ).filter(F.size("words") > 0)
-    items = stored(items.distinct().withColumn("span", F.least(F.size("words"), F.lit(window))), "benchmark-items")
+    items = stored(
+        items.distinct().withColumns({"span": F.least(F.size("words"), F.lit(window)), "item_key": F.xxhash64("item", "words")}), "benchmark-items"
+    )
     spans = sorted(row.span for row in items.select("span").distinct().collect())  # at most ``window`` numbers
 
     def marks(words: Column) -> Column:
         found = [lambda hashes, span=span: _fingerprints(hashes, span) for span in spans or [window]]
         return bind(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.concat(*(f(hashes) for f in found)))
 
+    # Four numbers a gram: the items' words stay behind, however long they are.
     in_items = stored(
-        items.select("item", "words", F.col("span").alias("own"), F.explode(marks(F.col("words"))).alias("mark"))
+        items.select("item_key", F.col("span").alias("own"), F.explode(marks(F.col("words"))).alias("mark"))
         .filter("own = mark.span")
-        .select("item", "words", F.col("mark.span").alias("span"), F.col("mark.pos").alias("at"), F.col("mark.gram").alias("gram")),
+        .select("item_key", F.col("mark.span").alias("span"), F.col("mark.pos").alias("at"), F.col("mark.gram").alias("gram")),
         "benchmark-grams",
     )
     in_texts = texts.select("place", "text_key", F.inline(marks(word_list(F.col("text")))))
     hits = stored(
-        in_texts.join(broadcast_if_small(in_items, 100_000), ["span", "gram"])
-        .select("place", "text_key", F.struct("item", "span", (F.col("pos") - F.col("at")).alias("shift"), "words").alias("hit"))
-        .groupBy("place", "text_key")
-        .agg(F.collect_set("hit").alias("hits")),
+        in_texts.join(broadcast_if_small(in_items), ["span", "gram"])
+        .groupBy("place", "text_key", "item_key")
+        .agg(F.collect_set(F.col("pos") - F.col("at")).alias("shifts")),
         "benchmark-hits",
     )
-    checked = F.transform("hits", lambda hit: F.struct(hit["item"].alias("item"), hit["span"].alias("span"), _occurrences(F.col("words"), hit).alias("starts")))
-    covered = F.flatten(
-        F.transform(
-            "found", lambda hit: F.flatten(F.transform(hit["starts"], lambda at: F.sequence(at, at + hit["span"] - 1)))
-        )
+    # Only the texts of documents with a hit travel to their hits, and each item's words reach a document once.
+    hit_texts = texts.join(broadcast_if_small(hits.select("place", "text_key").distinct()), ["place", "text_key"], "left_semi")
+    hit = lambda shift: F.struct(F.col("own_words").alias("words"), F.col("span").alias("span"), shift.alias("shift"))
+    starts = F.array_distinct(F.flatten(F.transform("shifts", lambda shift: _occurrences(F.col("words"), hit(shift)))))
+    found = (
+        hits.join(items.withColumnRenamed("words", "own_words"), "item_key")
+        .join(hit_texts.select("place", "text_key", word_list(F.col("text")).alias("words")).dropDuplicates(["place", "text_key"]), ["place", "text_key"])
+        .select("place", "text_key", "item", "span", starts.alias("starts"))
+        .filter(F.size("starts") > 0)
     )
-    # Only the texts of documents with a hit travel to their hits.
-    hit_texts = texts.join(broadcast_if_small(hits.select("place", "text_key")), ["place", "text_key"], "left_semi")
-    marked = (
-        hit_texts.select("place", "text_key", word_list(F.col("text")).alias("words"))
-        .join(hits, ["place", "text_key"])
-        .select("place", "text_key", F.filter(checked, lambda hit: F.size(hit["starts"]) > 0).alias("found"))
-        .select(
-            "place",
-            "text_key",
-            F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
-            F.array_sort(F.array_distinct("found.item")).alias("items"),
-        )
-        .dropDuplicates(["place", "text_key"])
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("span") - 1))))
+    marked = found.select("place", "text_key", "item", covered.alias("covered")).groupBy("place", "text_key").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).cast("bigint").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")
     )
     counted = texts.select("doc_id", "place", "text_key", F.size(word_list(F.col("text"))).cast("bigint").alias("n_words"))
     return counted.join(marked, ["place", "text_key"], "left").select(

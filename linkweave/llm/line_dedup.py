@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from linkweave.llm.tables import SPACES, ascii_lower, bind, id_order, stored
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -> DataFrame:
     """Drop every line that an earlier document also holds, and return the texts that remain.
 
     Lines end at ``\\n``; a null or empty text is one empty line. A line's key is the line without white space at
-    both ends and with A-Z lower-cased. Keys of at least ``min_chars`` characters found in two or more documents
+    both ends and with A-Z lower-cased. Keys of at least ``min_chars`` characters found in ``min_docs`` documents or more
     keep their lines only in the document with the smallest ``doc_id``. Rows that share a ``doc_id`` count as one
     document, and so do all rows without one, which come last.
 
@@ -34,11 +34,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .select("place", "text_key", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
         "line-keys",
     )
-    shared = (
+    # Stored, so that adaptive execution may split the rows of a very common line in the join.
+    shared = stored(
         lines.groupBy("h1", "h2")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .filter("first < last")
-        .drop("last")
+        .agg(F.count_distinct("place").alias("n_docs"), F.min("place").alias("first"))
+        .filter((F.col("n_docs") >= min_docs) & (F.col("n_docs") > 1))
+        .drop("n_docs"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["h1", "h2"])
@@ -57,6 +59,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return texts.join(dropped, ["place", "text_key"], "left").select(
         "doc_id",
         n_lines.cast("bigint").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("bigint").alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest).alias("text"),
     )

@@ -1,87 +1,62 @@
 """Formatting pairs of conversations for preference training.
 
-The chosen and the rejected conversation of a pair usually begin alike. Their longest common run of turns is
-rendered once as the prompt; what follows becomes two completions, whose parts say whether a model learns from them.
+The chosen and the rejected conversation of a pair usually begin alike. Their longest common run of turns is the
+prompt, which is written once; what follows becomes two completions, with a mask of what a model learns from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Turns of a conversation that share one output row.
-BLOCK_TURNS = 1000
 
 
-def _header(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"))
+def _turns(side: str) -> Column:
+    """The turns of one side; a null turn is one without role and text."""
+    whole = F.transform(side, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
+    return F.coalesce(whole, F.array().cast("array<struct<role:string,text:string>>"))
 
 
-def _body(turn: Column) -> Column:
-    return F.concat(turn["text"], F.lit("<|end|>\n"))
+def split_preferences(pairs: DataFrame, learned_role: str = "assistant") -> DataFrame:
+    """The common beginning of each pair's conversations, and how either goes on.
 
+    ``pairs`` needs ``pair_id``, and ``chosen`` and ``rejected``: arrays of turns with ``role`` and ``text``. Other columns
+    are ignored. Turns are equal when role and text are, null being equal to null. A null conversation is empty. ``learn``
+    marks what ``learned_role`` says, unless it is empty. Pairs teach nothing, and are left out, when a completion has no
+    such turn; so are pairs with equal sides. Repeated rows each give a row.
 
-def _in_blocks(by_turn: DataFrame, block_turns: int) -> DataFrame:
-    """Add ``block``, from the position of each turn in its pair and not its number, which may have gaps.
-
-    Positions are counted within ranges of turn numbers, so that no task sorts a very long conversation whole.
+    Returns ``pair_id, prompt, chosen_completion, rejected_completion``. The prompt followed by a completion is that side.
     """
-    ranged = by_turn.withColumn("range", F.floor(F.col("turn") / block_turns))
-    earlier = Window.partitionBy("pair_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy("pair_id", "range").count().select(
-        F.col("pair_id").alias("range_pair"), F.col("range").alias("of_range"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
-    )
-    within = F.row_number().over(Window.partitionBy("pair_id", "range").orderBy("turn")) - 1
-    same = F.col("pair_id").eqNullSafe(F.col("range_pair")) & (F.col("range") == F.col("of_range"))
-    numbered = ranged.withColumn("within", within).join(ranges, same)
-    return numbered.withColumn("block", F.floor((F.col("before") + F.col("within")) / block_turns))
+    sides = pairs.select("pair_id", _turns("chosen").alias("chosen"), _turns("rejected").alias("rejected"))
+    # Beyond the shorter side a turn meets null, which no turn equals.
+    parts_at = F.array_position(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), False)
+    shared = F.when(parts_at > 0, parts_at - 1).otherwise(F.size("chosen")).cast("int")
+    learn = lambda turn: F.coalesce((turn["role"] == learned_role) & (turn["text"] != ""), F.lit(False))
 
+    def completion(side: str) -> Column:
+        rest = F.slice(side, F.col("shared") + 1, F.size(side))
+        return F.transform(rest, lambda turn: turn.withField("learn", learn(turn))).alias(f"{side}_completion")
+
+    return (
+        sides.withColumn("shared", shared)
+        .select("pair_id", F.slice("chosen", 1, F.col("shared")).alias("prompt"), completion("chosen"), completion("rejected"))
+        .filter(F.exists("chosen_completion", lambda turn: turn["learn"]) & F.exists("rejected_completion", lambda turn: turn["learn"]))
+    )
 
-def format_preferences(turns: DataFrame, learned_role: str = "assistant", block_turns: int = BLOCK_TURNS) -> DataFrame:
-    """One training example for each pair of conversations.
 
-    ``turns`` needs ``pair_id, side`` (``chosen`` or ``rejected``; rows of another side are ignored), ``turn, role``
-    and ``text``; other columns are ignored. Turns go by number, with unnumbered ones first; repeated rows count once,
-    and several rows of one turn keep the order of role and text. A null role reads ``unknown``, a null text is empty.
-    A pair without one side has an empty completion there, and so have both sides of equal conversations.
+def render_preferences(split: DataFrame) -> DataFrame:
+    """The text that a model reads for each row of ``split_preferences``.
 
-    Returns ``pair_id, block, n_shared`` (turns in the prompt), ``prompt, chosen, rejected``. The completions are
-    arrays of ``text`` and ``learn``: true for what ``learned_role`` says, false for headers and other turns. A
-    conversation of over ``block_turns`` turns goes on in further rows, numbered by ``block``.
+    Every turn is a header line with its role (``unknown`` if null), its text and an end mark. Returns ``pair_id, prompt``
+    and, for the completions ``chosen`` and ``rejected``, arrays of ``text`` and ``learn``: headers are never learned.
     """
-    content = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = turns.filter(F.col("side").isin("chosen", "rejected")).select(
-        "pair_id", "side", F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"), content.alias("said")
-    )
-    by_turn = rows.groupBy("pair_id", "turn").agg(
-        *(F.array_sort(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in ("chosen", "rejected"))
-    )
-    parted = (
-        by_turn.filter("chosen != rejected").groupBy("pair_id").agg(F.min("turn").alias("parts_at"))
-        .withColumnRenamed("pair_id", "other_id")
-    )
-    placed = _in_blocks(by_turn, block_turns).join(parted, F.col("pair_id").eqNullSafe(F.col("other_id")), "left").withColumn(
-        "shared", F.col("parts_at").isNull() | (F.col("turn") < F.col("parts_at"))
-    )
+    header = lambda turn: F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("unknown")), F.lit("|>\n"))
+    body = lambda turn: F.concat(F.coalesce(turn["text"], F.lit("")), F.lit("<|end|>\n"))
+    part = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
 
     def completion(side: str) -> Column:
-        own = F.flatten(F.transform(F.array_sort(F.collect_list(F.when(~F.col("shared"), F.struct("turn", side)))), lambda t: t[side]))
-        parts = F.transform(
-            own,
-            lambda said: F.array(
-                F.struct(_header(said).alias("text"), F.lit(False).alias("learn")),
-                F.struct(_body(said).alias("text"), (said["role"] == learned_role).alias("learn")),
-            ),
-        )
-        return F.flatten(parts).alias(side)
-
-    common = F.flatten(F.transform(F.array_sort(F.collect_list(F.when(F.col("shared"), F.struct("turn", "chosen")))), lambda t: t["chosen"]))
-    return (
-        placed.groupBy("pair_id", "block")
-        .agg(
-            F.count(F.when(F.col("shared"), 1)).alias("n_shared"),
-            F.array_join(F.transform(common, lambda said: F.concat(_header(said), _body(said))), "").alias("prompt"),
-            completion("chosen"),
-            completion("rejected"),
-        )
-    )
+        parts = lambda turn: F.array(part(header(turn), F.lit(False)), part(body(turn), turn["learn"]))
+        return F.flatten(F.transform(f"{side}_completion", parts)).alias(side)
+
+    prompt = F.array_join(F.transform("prompt", lambda turn: F.concat(header(turn), body(turn))), "")
+    return split.select("pair_id", prompt.alias("prompt"), completion("chosen"), completion("rejected"))

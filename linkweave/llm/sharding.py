@@ -24,7 +24,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
     both stay together. Only a shard of one such row or group may exceed the limit, which ``fits`` tells. A null
     text has no bytes. A shard is named by the hash bits that its documents share; one shard of all is ``''``.
 
-    Returns ``doc_id, shard, n_bytes, shard_bytes, shard_docs, fits``.
+    Returns ``doc_id, shard, n_bytes, shard_bytes, shard_docs, fits, hash`` (of ``doc_id`` and ``text``).
     """
     sized = stored(
         docs.select(
@@ -48,6 +48,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
                 F.col("bytes").alias("shard_bytes"),
                 F.col("docs").alias("shard_docs"),
                 (F.col("bytes") <= max_bytes).alias("fits"),
+                "hash",
             )
         )
         if directory.filter("NOT settled").isEmpty():
@@ -95,8 +96,9 @@ def _directory(rows: DataFrame, low: int, bits: int, max_bytes: int) -> DataFram
 def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
     """Write each shard's documents as files of their own under ``path``; refuses an existing path.
 
-    ``shards`` is what ``assign_shards`` returned for ``docs``, whose ``doc_id`` must be unique.
+    ``shards`` is what ``assign_shards`` returned for ``docs``. Every row is written once, also rows that repeat a
+    ``doc_id`` or have none.
     """
-    named = shards.select("doc_id", F.concat(F.lit("b"), "shard").alias("shard"))
-    placed = docs.drop("shard").join(named, "doc_id")
+    named = shards.select("hash", F.concat(F.lit("b"), "shard").alias("shard")).distinct()
+    placed = docs.drop("shard").join(named, F.xxhash64(docs["doc_id"], docs["text"]) == named["hash"]).drop(named["hash"])
     placed.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -44,9 +44,10 @@ def test_exact_duplicates_spread_texts_with_one_opening(spark):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in found.collect()} == {(i, i % 50, 8) for i in range(400)}
 
 
-def test_repeated_lines(docs, rows):
+@pytest.mark.parametrize(("min_docs", "ansi"), [(2, True), (2, False), (4, True)])
+def test_repeated_lines(spark, docs, rows, min_docs, ansi):
     holders = defaultdict(set)
-    place = lambda doc_id: LAST if doc_id is None else doc_id
+    place = lambda doc_id: float("inf") if doc_id is None else doc_id
     key = lambda line: line.strip(SPACES).translate(LOWER)
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
@@ -54,9 +55,14 @@ def test_repeated_lines(docs, rows):
     wanted = []
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
-        stay = [x for x in lines if len(key(x)) < 10 or place(doc_id) == min(holders[key(x)])]
+        stay = [x for x in lines if len(key(x)) < 10 or len(holders[key(x)]) < min_docs or place(doc_id) == min(holders[key(x)])]
         wanted.append((doc_id, len(lines), len(lines) - len(stay), "\n".join(stay)))
-    assert by_id(drop_repeated_lines(docs).collect()) == by_id(wanted)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert by_id(drop_repeated_lines(docs, min_docs=min_docs).collect()) == by_id(wanted)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def brute_removal(rows, length):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkweave.llm.preference_format import format_preferences
+from linkweave.llm.preference_format import render_preferences, split_preferences
 from linkweave.llm.sentencepiece_codec import Encoder, Vocabulary, decode_pieces, encode_texts
 from linkweave.llm.sharding import assign_shards, write_shards
+from texts import by_id
 
 
 @pytest.fixture(scope="module")
@@ -55,30 +57,49 @@ def test_a_small_vocabulary():
     assert codec.encode("a a").tolist() == [300, 300] and decode(codec.encode("ba a?")) == "ba a?"
 
 
-def test_preferences(spark):
-    # Invented conversations.
-    shared = [(0, "system", "Be brief."), (1, "user", "Hello"), (2, "assistant", "Hi")]
-    pairs = {
-        1: (shared + [(3, "user", "Bye"), (4, "assistant", "Goodbye")], shared + [(3, "user", "Bye"), (4, "assistant", "No")]),
-        2: (shared, shared),
-        3: ([(0, "user", None)], []),
-        None: ([(None, None, "a"), (0, "user", "b")], [(None, None, "a"), (0, "user", "c")]),
-    }
-    turns = [(k, side, *turn, "x") for k, sides in pairs.items() for side, said in zip(("chosen", "rejected"), sides, strict=True) for turn in said]
-    schema = "pair_id bigint, side string, turn int, role string, text string, prompt string"
-    frame = spark.createDataFrame([*turns, turns[0], (1, "other", 0, "user", "ignored", "x")], schema)
-    found = {r.pair_id: r for r in format_preferences(frame).collect()}
-    assert found[1].prompt == "<|system|>\nBe brief.<|end|>\n<|user|>\nHello<|end|>\n<|assistant|>\nHi<|end|>\n<|user|>\nBye<|end|>\n"
-    assert [tuple(part) for part in found[1].chosen] == [("<|assistant|>\n", False), ("Goodbye<|end|>\n", True)]
-    assert [tuple(part) for part in found[1].rejected] == [("<|assistant|>\n", False), ("No<|end|>\n", True)]
-    assert (found[2].n_shared, found[2].chosen, found[2].rejected) == (3, [], [])
-    assert (found[3].prompt, len(found[3].chosen), found[3].rejected) == ("", 2, [])
-    assert found[None].prompt == "<|unknown|>\na<|end|>\n" and len(found) == 4
-    blocks = format_preferences(frame.filter("pair_id = 1"), block_turns=2).orderBy("block").collect()
-    assert [b.block for b in blocks] == [0, 1, 2] and "".join(b.prompt for b in blocks) == found[1].prompt
-    spaced = format_preferences(frame.withColumn("turn", F.col("turn") * 700 + 900)).filter("pair_id = 1").collect()
-    assert [tuple(row) for row in spaced] == [tuple(found[1])]
-    assert format_preferences(frame.filter("false")).count() == 0
+def conversation_pairs(seed: int) -> list[tuple]:
+    """Made-up pairs of conversations with nulls, equal sides and sides that break off early."""
+    rng = random.Random(seed)
+    turn = lambda: rng.choice([None, *({"role": role, "text": text} for role in ("user", "assistant", "assistant", None) for text in ("Hi", "hi", "No", "", None))])
+    pairs = []
+    for i in range(300):
+        shared = [turn() for _ in range(rng.randrange(4))]
+        sides = [rng.choice([None, shared, *[shared + [turn() for _ in range(rng.randrange(6))]] * 6]) for _ in range(2)]
+        pairs.append((i, *sides, "x"))
+    return [*pairs, pairs[7], (None, *pairs[8][1:]), (301, [{"role": "assistant", "text": str(i)} for i in range(3000)], [{"role": "assistant", "text": "0"}] * 2, "x")]
+
+
+def plain_split(chosen, rejected):
+    sides = [[(t or {}).get("role") for t in side or []] for side in (chosen, rejected)]
+    sides = [[(role, (t or {}).get("text")) for role, t in zip(roles, side or [], strict=True)] for roles, side in zip(sides, (chosen, rejected), strict=True)]
+    n = 0
+    while n < min(map(len, sides)) and sides[0][n] == sides[1][n]:
+        n += 1
+    rest = [[(*turn, turn[0] == "assistant" and bool(turn[1])) for turn in side[n:]] for side in sides]
+    return (sides[0][:n], *rest) if all(any(turn[2] for turn in side) for side in rest) else None
+
+
+PAIRS = "pair_id bigint, chosen array<struct<role:string,text:string>>, rejected array<struct<role:string,text:string>>, prompt string"
+
+
+def test_preferences_match_a_plain_version(spark):
+    pairs = conversation_pairs(4)
+    found = split_preferences(spark.createDataFrame(pairs, PAIRS)).collect()
+    made = sorted(((r.pair_id, *([tuple(turn) for turn in part] for part in r[1:])) for r in found), key=repr)
+    wanted = sorted(((pair_id, *split) for pair_id, *sides, _ in pairs if (split := plain_split(*sides))), key=repr)
+    assert made == wanted and 20 < len(wanted) < len(pairs)
+    assert split_preferences(spark.createDataFrame([], PAIRS)).count() == 0
+
+
+def test_preferences_are_rendered_with_their_mask(spark):
+    # An invented conversation.
+    said = lambda *turns: [{"role": role, "text": text} for role, text in turns]
+    shared = [("system", "Be brief."), (None, "Hello")]
+    row = (1, said(*shared, ("assistant", "Hi"), ("user", None)), said(*shared, ("assistant", "No")), "x")
+    found = render_preferences(split_preferences(spark.createDataFrame([row], PAIRS))).first()
+    assert found.prompt == "<|system|>\nBe brief.<|end|>\n<|unknown|>\nHello<|end|>\n"
+    assert [tuple(p) for p in found.chosen] == [("<|assistant|>\n", False), ("Hi<|end|>\n", True), ("<|user|>\n", False), ("<|end|>\n", False)]
+    assert [tuple(p) for p in found.rejected] == [("<|assistant|>\n", False), ("No<|end|>\n", True)]
 
 
 def test_shards(docs, nothing, rows, fresh_dir):
@@ -96,6 +117,6 @@ def test_shards(docs, nothing, rows, fresh_dir):
     # Only buckets over the limit are split: two sister shards never fit one shard together.
     assert all(sizes[s] + sizes[s[:-1] + "10"[int(s[-1])]] > limit for s in sizes if s and s[:-1] + "10"[int(s[-1])] in sizes)
     assert assign_shards(nothing).count() == 0
-    unique = docs.filter("doc_id > 60").dropDuplicates(["doc_id"])
-    write_shards(unique, assign_shards(unique, max_bytes=limit), f"{fresh_dir}/shards")
-    assert docs.sparkSession.read.parquet(f"{fresh_dir}/shards").count() == unique.count()
+    write_shards(docs, assign_shards(docs, max_bytes=limit), f"{fresh_dir}/shards")
+    written = docs.sparkSession.read.parquet(f"{fresh_dir}/shards")
+    assert by_id(written.select(*docs.columns).collect()) == by_id(rows)
