@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from samples import data_dir, write_small_graphs
 
+from linkweave.operators import small_graphs
 from linkweave.plans import small_graph_reports as sr
 
 # The five-node graph without dangling nodes (graph 1) and the one where E dangles (graph 2).
@@ -68,3 +73,27 @@ def test_pagerank_matches_dense_model(spark):
             r = 0.15 / len(ids) + 0.85 * (r[deg == 0].sum() / len(ids) + r @ t)
         for v, i in index.items():
             assert abs(got[(gid, v)] - r[i]) < 1e-12
+
+
+@pytest.mark.parametrize("given", [False, True])
+def test_large_graphs_take_the_same_states(spark, monkeypatch, given):
+    rng = random.Random(9)
+    rows = [(g, f"n{rng.randrange(n):02d}", None if rng.random() < 0.1 else f"n{rng.randrange(n):02d}") for g, n in ((1, 23), (2, 5), (3, 40)) for _ in range(3 * n)]
+    table = spark.createDataFrame(rows, "graph_id bigint, src string, dst string")
+    start = spark.createDataFrame([(1, rows[0][1], 0.25), (1, rows[5][1], 0.75)], "graph_id bigint, node string, prob double") if given else None
+    whole = {tuple(r[:3]): r.prob for r in small_graphs.power_states(table, 5, start).collect()}
+    # Blocks of a few nodes, for every graph but the smallest.
+    monkeypatch.setattr(small_graphs, "GATHERED_ROWS", 20)
+    monkeypatch.setattr(small_graphs, "BLOCK_NODES", 7)
+    blocked = small_graphs.power_states(table, 5, start).collect()
+    assert len(blocked) == len(whole)
+    assert all(r.prob == pytest.approx(whole[tuple(r[:3])], abs=1e-12) for r in blocked)
+
+
+def test_batches_of_matrices_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(small_graphs, "BATCH_BYTES", 8 * 3 * 4**2)
+    links = [{"src": a, "dst": b} for a, b in zip("abcd", "bcda", strict=True)]
+    batch = pa.RecordBatch.from_pylist([{"graph_id": i, "links": links, "start": None} for i in range(10)])
+    found = list(small_graphs._by_size(batch))
+    assert sum((ids for ids, *_ in found), []) == list(range(10))
+    assert all(matrix.nbytes <= small_graphs.BATCH_BYTES for _, _, matrix, _ in found)
