@@ -66,9 +66,11 @@ def seeded_sample(df: DataFrame, n: int, seed: int = 42, id_col: str = "id") ->
     return df.orderBy(key, F.col(id_col)).limit(n)
 
 
-def equal_width_histogram(spark: SparkSession, df: DataFrame, column: str, bins: int) -> DataFrame:
+def equal_width_histogram(spark: SparkSession, df: DataFrame, column: str, bins: int, weight: str | None = None) -> DataFrame:
     """Equal-width bins ``bin, lo, hi, n`` over an integer column; all bins are listed.
 
+    With ``weight`` a row stands for that many equal ones.
+
     ``lo0``/``hi0`` are the column's min and max (widened by 0.5 on both sides when
     equal). Value ``x`` falls in bin ``min(bins, 1 + floor(bins * (x - lo0) / (hi0 - lo0)))``,
     evaluated in exact integer arithmetic on doubled bounds, so the maximum lands in
@@ -83,7 +85,7 @@ def equal_width_histogram(spark: SparkSession, df: DataFrame, column: str, bins:
     x2 = F.col(column).cast("bigint") * 2
     bin_no = F.least(F.lit(bins), F.lit(1) + F.floor((F.lit(bins) * (x2 - F.lit(lo2))) / F.lit(hi2 - lo2)))
     counts = df.filter(F.col(column).isNotNull()).groupBy(bin_no.cast("int").alias("bin")).agg(
-        F.count("*").alias("n")
+        (F.sum(weight) if weight else F.count("*")).alias("n")
     )
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(

@@ -17,7 +17,7 @@ from linkweave.operators import pagerank as pr
 from linkweave.operators import stats
 from linkweave.operators.titles import attach_titles, page_index, title_collisions, title_coverage
 from linkweave.plans.graph_store import files_identity, read_graph, store_graph
-from linkweave.session import path_exists
+from linkweave.session import new_run_dir, path_exists
 from linkweave.sources import link_dump
 
 TOP_DEGREE = 10
@@ -236,13 +236,10 @@ def out_degree_lookup(spark: SparkSession, folder: str, k: int | None = None) ->
 
     Without ``k`` the node with the most distinct out-links is looked up.
     """
-    degrees = g.out_degree(stored_graph(spark, folder))
     if k is None:
-        first = stats.top_k(degrees, degree_order(), 1).select("id").first()
-        if first is None:
-            return degrees.limit(0)
-        k = first["id"]
-    return degrees.filter(F.col("id") == F.lit(k))
+        return top_out_degree(spark, folder, 1).drop("pos")
+    own = _records(spark, folder).filter(F.col("id") == F.lit(k))  # only this page's links are grouped
+    return g.out_degree(g.LinkGraph(edges=g.link_edges(own), vertices=own))
 
 
 def approx_out_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,21 +248,30 @@ def approx_out_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_degrees(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Out-degree rows of ``min(n, P)`` non-dangling nodes drawn by a seeded hash order."""
-    return stats.seeded_sample(g.out_degree(load_graph(spark, folder)), n, seed)
+    """Out-degree rows of ``min(n, P)`` non-dangling nodes drawn by a seeded hash order.
+
+    The nodes are drawn first, so links are grouped for these few only.
+    """
+    records = _records(spark, folder).filter(F.size("entries") > 0)
+    drawn = stats.seeded_sample(records.select("id").distinct(), n, seed)
+    ids = spark.createDataFrame(drawn.collect(), drawn.schema)  # at most ``n`` numbers
+    return g.out_degree(g.LinkGraph(edges=g.link_edges(records.join(F.broadcast(ids), "id", "left_semi")), vertices=ids))
 
 
 def degree_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of all non-dangling out-degrees."""
-    return stats.equal_width_histogram(spark, g.out_degree(stored_graph(spark, folder)), "out_degree", bins)
+    counted = g.out_degree(load_graph(spark, folder)).groupBy("out_degree").agg(F.count("*").alias("n"))
+    path = new_run_dir(spark, "degree-counts")
+    counted.write.parquet(path)  # a row for each degree that occurs, from which range and bins follow
+    return stats.equal_width_histogram(spark, spark.read.parquet(path), "out_degree", bins, weight="n")
 
 
 def sampled_degree_histogram(
     spark: SparkSession, folder: str, bins: int = 50, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """50-bin histogram of a 1,000-node out-degree sample (the sample's own range)."""
-    sample = stats.seeded_sample(g.out_degree(stored_graph(spark, folder)), n, seed)
-    return stats.equal_width_histogram(spark, sample, "out_degree", bins)
+    sample = sample_degrees(spark, folder, n, seed)
+    return stats.equal_width_histogram(spark, spark.createDataFrame(sample.collect(), sample.schema), "out_degree", bins)
 
 
 def resumed_graph(spark: SparkSession, folder: str, run_dir: str | None) -> g.LinkGraph:
@@ -293,12 +299,12 @@ def init_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def node_lookup(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     """The start record of node ``k`` (the smallest vertex id when ``k`` is not given)."""
-    graph = stored_graph(spark, folder)
-    if k is None:
-        first = graph.vertices.agg(F.min("id").alias("id")).first()
-        k = first["id"] if first else None
-    records = g.init_graph(graph, _n_nodes(graph))
-    return records.filter(F.col("id") == F.lit(k))
+    records = _records(spark, folder)
+    sought = F.col("id") if k is None else F.when(F.col("id") == k, F.col("id"))
+    n, found = g.vertex_table(records).agg(F.count("*"), F.min(sought)).first()
+    if found is None:
+        return g.init_graph(g.LinkGraph(g.link_edges(records.limit(0)), spark.range(0)), n)
+    return g.init_graph(g.LinkGraph(g.link_edges(records.filter(F.col("id") == found)), spark.range(found, found + 1)), n)
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:

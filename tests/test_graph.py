@@ -5,6 +5,7 @@ from __future__ import annotations
 import brute
 from samples import F3_LINES, data_dir, write_lines
 
+from linkweave.plans import graph_store
 from linkweave.plans import link_reports as lr
 from linkweave.sources import link_dump
 
@@ -95,3 +96,13 @@ def test_graph_from_an_edge_table(spark):
     flags = {r["id"]: r["dangling"] for r in graph.vertices.collect()}
     assert flags == {1: False, 2: False, 3: False, 7: True}
     assert graph.vertices.filter(F.col("dangling")).count() == 1
+
+
+def test_lookups_in_the_page_store_read_few_rows(spark, fresh_dir, monkeypatch):
+    monkeypatch.setattr(graph_store, "LOOKUP_BYTES", 20_000)
+    folder = write_lines(spark, fresh_dir, [f"{i}\t{{'{i * 7 % 20011}': 2, '{i + 1}': 1}}" for i in range(1, 20_000)])
+    graph_store.store_pages(lr.load_graph(spark, folder), f"{fresh_dir}/pages")
+    found = graph_store.find_pages(spark, f"{fresh_dir}/pages", 777)
+    assert [(r.id, r.neighbors, r.out_degree, r.out_links) for r in found.collect()] == [(777, [778, 5439], 2, 3)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 5000

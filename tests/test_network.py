@@ -62,7 +62,7 @@ def test_components(spark, network):
 def test_reach(spark, network):
     folder, _, vertices, _, after = network
     reach = {v: len((after[v] | {w for u in after[v] for w in after[u]}) - {v}) for v in vertices}
-    best = sorted(vertices, key=lambda v: (-reach[v], v))[:5]
+    best = sorted(vertices, key=lambda v: (-reach[v], v))[:5]  # small numbers are estimated exactly
     found = nr.top_pages_by_reach(spark, folder, k=5).orderBy("pos").collect()
     assert [(r.id, r.reach) for r in found] == [(v, reach[v]) for v in best]
 
@@ -124,3 +124,11 @@ def test_weather_reports(spark, fresh_dir):
     assert hours["B", t] == hours["B", datetime(2015, 1, 31, 23)] == (7.0, None, None)
     days = {(r.station, str(r.day)): tuple(r)[2:] for r in weather_station_daily(spark, fresh_dir).collect()}
     assert days == {("A", "2015-01-01"): (4, 1, 1, 1, 0.25), ("B", "2014-12-31"): (1, 0, 0, 0, 0.0)}
+
+
+def test_reach_of_pages_that_share_a_hub(spark, fresh_dir):
+    # Three thousand pages link to one hub, which links to a thousand others.
+    links = ", ".join(f"'{i}': 1" for i in range(2, 1002))
+    folder = write_lines(spark, fresh_dir, [f"1\t{{{links}}}", *(f"{i}\t{{'1': 1}}" for i in range(5000, 8000))])
+    found = nr.top_pages_by_reach(spark, folder, k=20).collect()
+    assert len({r.id for r in found}) == 20 and all(abs(r.reach - 1001) <= 50 for r in found)
