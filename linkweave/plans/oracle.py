@@ -8,6 +8,7 @@ files on storage, streaming state) have none.
 
 from __future__ import annotations
 
+from linkweave.plans import dump_reports_sql as D
 from linkweave.plans import link_reports_sql as L
 from linkweave.plans import small_graph_reports_sql as S
 from linkweave.plans import weather_reports_sql as W
@@ -55,6 +56,9 @@ def reference_sql() -> dict[str, str]:
         "link_graph_markov_trace": L.LINK_GRAPH_MARKOV_TRACE_SQL,
         "reciprocal_links": L.RECIPROCAL_LINKS_SQL,
         "title_coverage": L.TITLE_COVERAGE_SQL,
+        "file_overlap": D.FILE_OVERLAP_SQL,
+        "crawl_growth": D.CRAWL_GROWTH_SQL,
+        "weather_profile": W.WEATHER_PROFILE_SQL,
         "scan_weather": W.SCAN_WEATHER_SQL,
         "weather_before_cutoff": W.WEATHER_BEFORE_CUTOFF_SQL,
         "weather_max_timestamp": W.WEATHER_MAX_TIMESTAMP_SQL,

@@ -114,3 +114,28 @@ def weather_features_hourly(
     return every.join(readings, ["station", "hour"], "left").select(
         "station", "hour", *(F.max(kind).over(so_far)[kind].alias(kind) for kind in kinds)
     )
+
+
+def weather_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: nulls, NaN and their share; for numbers also their range, mean and exact median.
+
+    Numbers are counted by value first. Readings have few decimals, so what is sorted for the medians is short.
+    """
+    obs = scan_weather(spark, folder)
+    nan = {name: F.count_if(F.isnan(name)) if kind == "double" else F.lit(0) for name, kind in obs.dtypes}
+    counts = F.array(*(F.struct(F.lit(name).alias("column_name"), F.count_if(F.col(name).isNull()).alias("n_null"), nan[name].cast("bigint").alias("n_nan")) for name in obs.columns))
+    missing = obs.agg(F.count("*").alias("n_rows"), counts.alias("columns")).select("n_rows", F.inline("columns"))
+
+    numbers = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value")) for name, kind in obs.dtypes if kind in ("double", "int")))
+    values = obs.select(F.inline(numbers)).filter(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("column_name").orderBy("value"))
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    middle = lambda place: F.min(F.when(F.col("so_far") >= place, F.col("value")))
+    described = values.select("*", so_far.alias("so_far"), total.alias("total")).groupBy("column_name").agg(
+        F.min("value").alias("min_value"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_value"),
+        ((middle(F.floor((F.col("total") + 1) / 2)) + middle(F.floor(F.col("total") / 2) + 1)) / 2).alias("median_value"),
+        F.max("value").alias("max_value"),
+    )
+    share = F.try_divide(F.col("n_null") + F.col("n_nan"), F.col("n_rows")).alias("missing_share")
+    return missing.join(described, "column_name", "left").select("column_name", "n_null", "n_nan", share, "min_value", "mean_value", "median_value", "max_value")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("link_lines", "page_titles", "weather_obs", "small_graphs")
+TABLES = ("link_lines", "page_titles", "weather_obs", "small_graphs", "line_crawls", "mirror_lines")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

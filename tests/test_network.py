@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from unicodedata import normalize
 
 import brute
 import pytest
 from samples import write_lines
 
+from linkweave.plans import dump_reports
 from linkweave.plans import link_reports as lr
 from linkweave.plans import network_reports as nr
 from linkweave.plans.weather_reports import WEATHER_SCHEMA, weather_features_hourly, weather_station_daily
@@ -132,3 +134,40 @@ def test_reach_of_pages_that_share_a_hub(spark, fresh_dir):
     folder = write_lines(spark, fresh_dir, [f"1\t{{{links}}}", *(f"{i}\t{{'1': 1}}" for i in range(5000, 8000))])
     found = nr.top_pages_by_reach(spark, folder, k=20).collect()
     assert len({r.id for r in found}) == 20 and all(abs(r.reach - 1001) <= 50 for r in found)
+
+
+def test_regions(spark, network, fresh_dir):
+    _, lines, *_ = network
+    write_lines(spark, fresh_dir, lines[:20])
+    rows = [(100 + i, "mirror.txt", line) for i, line in enumerate([*lines[20:], "900\t{'901': 1}", "902\t{}"])]
+    spark.createDataFrame(rows, "line_no bigint, file_name string, value string").write.parquet(f"{fresh_dir}/mirror_lines.parquet")
+    vertices, edges = brute.graph_of([*lines, "900\t{'901': 1}", "902\t{}"])
+    after, before, near = (defaultdict(set) for _ in range(3))
+    for a, b in edges:
+        after[a].add(b)
+        before[b].add(a)
+        near[a].add(b)
+        near[b].add(a)
+    to = {v: set(distances(v, after)) for v in vertices}
+    members = {v: frozenset(u for u in to[v] if v in to[u]) for v in vertices}
+    core = min(members.values(), key=lambda own: (-len(own), min(own)))
+    ways = [set().union(*(distances(v, links) for v in core)) for links in (before, after, near)]
+    region = lambda v: "core" if v in core else next((name for name, way in zip(("in", "out", "attached"), ways, strict=True) if v in way), "apart")
+    found = {r.id: r.region for r in dump_reports.link_graph_regions(spark, fresh_dir).collect()}
+    assert found == {v: region(v) for v in vertices} and len(set(found.values())) >= 4
+
+
+def test_title_index(spark, network):
+    folder, _, vertices, *_ = network
+    # Made-up titles: words that differ in case and in how accents are composed, words without letters, a repeated word.
+    titles = {v: rng for v, rng in zip(sorted(vertices), ["The_Ship", "the  ship_the", "Cafe\u0301_THE", "caf\u00e9 -", "Stra\u00dfe", "STRASSE_2", "__", None], strict=False)}
+    spark.createDataFrame([*titles.items(), (10**6, "the")], "page_id bigint, title string").write.mode("overwrite").parquet(f"{folder}/page_titles.parquet")
+    ranks = {r.id: r.rank for r in lr.pagerank(spark, folder).collect()}
+    holders = defaultdict(set)
+    for page, title in titles.items():
+        for word in (title or "").replace("_", " ").split():
+            holders[normalize("NFC", normalize("NFD", word).casefold())].add(page)
+    wanted = {(word, page, i + 1) for word, pages in holders.items() for i, page in enumerate(sorted(pages, key=lambda v: (-round(ranks[v], 10), v)))}
+    found = dump_reports.title_search_index(spark, folder).collect()
+    assert {(r.word, r.page_id, r.pos) for r in found} == wanted and len(found) == len(wanted) == 11
+    assert all(r.rank == pytest.approx(ranks[r.page_id]) for r in found)
