@@ -11,7 +11,7 @@ from linkweave.llm.language_id import identify_languages
 from linkweave.llm.line_dedup import drop_repeated_lines
 from linkweave.llm.lm_scoring import score_texts
 from linkweave.llm.passage_dedup import remove_repeated_passages
-from linkweave.llm.preference_format import render_preferences, split_preferences
+from linkweave.llm.preference_format import split_preferences
 from linkweave.llm.sentencepiece_codec import Vocabulary, decode_pieces, encode_texts
 from linkweave.llm.sharding import assign_shards
 from linkweave.llm.simhash_dedup import near_duplicates
@@ -104,8 +104,3 @@ def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
 def preference_examples(spark: SparkSession, folder: str) -> DataFrame:
     """What both conversations of a pair share, and the turns with which either goes on."""
     return split_preferences(spark.read.parquet(f"{folder}/preference_pairs.parquet"))
-
-
-def preference_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same pairs as a model reads them."""
-    return render_preferences(preference_examples(spark, folder))
