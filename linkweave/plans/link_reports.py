@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkweave.operators import graph as g
 from linkweave.operators import pagerank as pr
 from linkweave.operators import stats
+from linkweave.operators.contenders import top_source_contenders
 from linkweave.operators.titles import attach_titles, page_index, title_collisions, title_coverage
 from linkweave.plans.graph_store import files_identity, read_graph, store_graph
 from linkweave.session import new_run_dir, path_exists
@@ -212,8 +213,13 @@ def degree_order() -> list:
 
 
 def top_out_degree(spark: SparkSession, folder: str, k: int = TOP_DEGREE) -> DataFrame:
-    """The ``k`` nodes with most distinct out-links (ties by smaller id), with positions."""
-    return stats.top_k(g.out_degree(load_graph(spark, folder)), degree_order(), k)
+    """The ``k`` nodes with most distinct out-links (ties by smaller id), with positions.
+
+    Only the links of pages that can be among them are grouped.
+    """
+    contenders = top_source_contenders(_records(spark, folder), k)
+    own = link_dump.lines_of_sources(_lines(spark, folder, spread=False), contenders)
+    return stats.top_k(g.out_degree(g.build_graph(own)), degree_order(), k)
 
 
 def top_out_degree_named(spark: SparkSession, folder: str, k: int = TOP_DEGREE) -> DataFrame:

@@ -66,6 +66,12 @@ def valid_records(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).filter(F.col("reason").isNull()).drop("reason")
 
 
+def lines_of_sources(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines that begin with one of ``ids`` (``id``), valid or not, picked before any of them is parsed."""
+    leading = F.regexp_extract("value", r"^[^-+0-9]*([-+]?[0-9]+)", 1).try_cast("bigint")
+    return lines.join(ids.select(F.col("id").alias("source")), leading == F.col("source"), "left_semi")
+
+
 def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     """One row per valid line: ``line_no, file_name, id, links``.
 
