@@ -20,6 +20,8 @@ here fix the update rules:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from linkweave.operators.propagation import (
     RunResult,
     apply_step,
     build_transitions,
+    distance_to_limit,
     library_pagerank_rule,
     random_walk_rule,
     weighted_pagerank_rule,
@@ -65,16 +68,17 @@ def pagerank_converged(
 def pagerank_settled(
     spark: SparkSession,
     graph: LinkGraph,
-    change: float,
+    share: float,
     alpha: float = 0.15,
     cap: int = 500,
     start: DataFrame | None = None,
 ) -> RunResult:
-    """Weighted PageRank until no rank changes by more than the fraction ``change`` of itself in a step.
+    """Weighted PageRank until every rank is sure to lie within the fraction ``share`` of its limit.
 
     ``start`` gives other first ranks than 1/N: ``id, dangling, rank`` of every vertex, summing to 1.
     """
-    return RankRun(spark, graph, weighted_pagerank_rule(alpha), start=start).run(cap, tol=change, measure="relative")
+    run = RankRun(spark, graph, weighted_pagerank_rule(alpha), start=start)
+    return run.run(cap, tol=share, measure=partial(distance_to_limit, alpha=alpha))
 
 
 def pagerank_unweighted(

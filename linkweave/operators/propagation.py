@@ -34,6 +34,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -241,10 +243,10 @@ class RankRun:
         write_note(self.spark, f"{self.run_dir}/steps/{step:05d}.json", json.dumps(self._stats[step]))
         return self._stats[step]
 
-    def run(self, steps: int, tol: float | None = None, measure: str = "l1") -> RunResult:
-        """Run until ``steps`` steps are finished, or until the change drops below ``tol``.
+    def run(self, steps: int, tol: float | None = None, measure: Callable[[dict, int], float] | None = None) -> RunResult:
+        """Run until ``steps`` steps are finished, or until what is left to change drops below ``tol``.
 
-        The change is the sum of all changes (``l1``) or the largest as a fraction of its rank (``relative``).
+        That is the sum of the last step's changes, or what ``measure`` makes of the step's statistics and N.
         """
         rule = self.rule
         n = self.graph.vertices.count()
@@ -256,7 +258,8 @@ class RankRun:
             self._write_ranks(first.select("id", "dangling", "rank", F.lit(None).cast("double").alias("prev")), 0)
         stats = self._stats[step]
         base = rule.base / n if (rule.per_node_base and n) else rule.base
-        settled = lambda: tol is not None and step > 0 and stats[measure] is not None and stats[measure] < tol
+        measure = measure or (lambda stats, n: stats["l1"])
+        settled = lambda: tol is not None and step > 0 and stats["l1"] is not None and measure(stats, n) < tol
         while step < steps and n and not settled():
             trans = self._transitions()
             ranks = self.spark.read.parquet(self.ranks_path(step)).select("id", "dangling", "rank")
@@ -288,6 +291,18 @@ class RankRun:
         )
 
 
+def distance_to_limit(stats: dict, n_nodes: int, alpha: float) -> float:
+    """How far any weighted PageRank can still be from its limit, as a fraction of itself.
+
+    From one step to the next the largest relative change never grows, and the sum of all changes shrinks by the factor
+    1 - ``alpha``. As no rank is below ``alpha`` / N, the sum is soon less than what the relative change would allow.
+    """
+    if not stats["relative"]:
+        return 0.0
+    steps = math.log(stats["l1"] * n_nodes / (alpha * stats["relative"])) / -math.log(1 - alpha)
+    return stats["relative"] * (max(0.0, steps) + 1 / alpha)
+
+
 def _stat_columns() -> list:
     change = F.abs(F.col("rank") - F.col("prev"))
     return [

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import brute
+import pytest
 from samples import F3_LINES, F3_PAGERANK_20, F3_UNWEIGHTED_10, data_dir, write_lines
 from pyspark.sql import functions as F
 
 from linkweave.operators import pagerank as pr
+from linkweave.operators.propagation import distance_to_limit
 from linkweave.plans import link_reports as lr
 from linkweave.sources import link_dump
 
@@ -97,3 +101,18 @@ def test_ranking_reports(spark, fresh_dir):
     assert abs(mass["total_mass"] - 1) < 1e-12
     inflow = lr.rank_contributions(spark, fresh_dir).agg(F.sum("inflow")).first()[0]
     assert abs(inflow - 10 / 11) < 1e-12
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_distance_to_the_limit_is_never_underrated(seed):
+    # A ring with a few random links mixes slowly.
+    rng = random.Random(seed)
+    edges = {(i, (i + 1) % 60): 1 for i in range(59)} | {(rng.randrange(60), rng.randrange(60)): 3 for _ in range(9 * seed)}
+    vertices = set(range(60))
+    limit, before = brute.pagerank(vertices, edges, 500), brute.pagerank(vertices, edges, 0)
+    for step in range(1, 80, 3):
+        before, now = brute.pagerank(vertices, edges, step - 1), brute.pagerank(vertices, edges, step)
+        moved = {v: abs(now[v] - before[v]) for v in vertices}
+        stats = {"l1": sum(moved.values()), "relative": max(moved[v] / now[v] for v in vertices)}
+        bound = distance_to_limit(stats, len(vertices), 0.15)
+        assert max(abs(now[v] - limit[v]) / limit[v] for v in vertices) <= bound * (1 + bound) + 1e-12
