@@ -9,11 +9,13 @@ anchors. Neighbouring windows with one anchor form a stretch. Stretches are brou
   order of their length: the boundaries between suffixes that differ within n bytes are carried over by backward
   extension to those that differ within n + 1. After ``length`` steps the suffixes without a boundary between them
   share a whole window, of which the earliest stays.
+* When an anchor has more different stretches than one task should sort, they are dealt out anew by longer strings
+  around the anchor, until every group fits. Each group then goes through the same transform.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -236,63 +238,112 @@ def repeated_windows(pieces: list[bytes], length: int) -> np.ndarray:
     return inside & (earliest < np.arange(len(text)))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Find repeated windows among stretches sorted by anchor, a block of whole anchors at a time.
+def _parts(group: list[tuple], length: int, width: int) -> list[tuple]:
+    """Cut stretches of one anchor into parts and name each after more of its bytes than the anchor.
 
-    An anchor with over three blocks of different stretches is passed on window by window, with hashes ``h1, h2``.
+    A part holds the windows in which the anchor stands at one of ``width`` neighbouring offsets. These have all but
+    ``width - 1`` of their bytes in common, and the hash of the common bytes takes the place of the anchor. Equal
+    windows hold the anchor at the same offset, so they meet again.
     """
+    pieces = [row[4] for row in group]
+    text = np.frombuffer(b"\0".join([*pieces, bytes(length)]), np.uint8)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    begin = np.cumsum(sizes + 1) - sizes - 1
+    # The anchor is the leftmost of the lowest grams, in a stretch as in each of its windows.
+    where = np.arange(begin[-1] + sizes[-1] + 1)
+    grams = _hashes(text, GRAM)[: len(where)] & ~LOW | where.astype(np.uint64)
+    grams[np.repeat(begin + sizes, sizes + 1) - where < GRAM] = ~np.uint64(0)
+    anchor = (np.minimum.reduceat(grams, begin) & LOW).astype(np.int64)
+    names = _hashes(text, length - width + 1).view(np.int64)
+    most = anchor - begin
+    least = most - (sizes - length)
+    result = []
+    for low in range(0, length - GRAM + 1, width):
+        far, near = np.minimum(most, low + width - 1), np.maximum(least, low)
+        some = np.nonzero(far >= near)[0]
+        skipped, count = (most - far)[some].tolist(), (far - near + 1)[some].tolist()
+        for i, name, skip, n in zip(some.tolist(), names[(anchor - low)[some]].tolist(), skipped, count, strict=True):
+            _, doc, mark, at, piece = group[i]
+            result.append((name, doc, mark, ((at >> 8) + skip) << 8 | n, piece[skip : skip + n + length - 1]))
+    return result
+
+
+def _with_copies(rows: Iterable[tuple]) -> Iterator[tuple[tuple, bool]]:
+    """Rows sorted by anchor, piece and place, and whether the same piece stands at an earlier place.
+
+    Rows of the same piece and place, as repeated rows of a table give them, come once.
+    """
+    first = None
+    for row in rows:
+        if first is None or row[0] != first[0] or row[4] != first[4]:
+            first = row
+            yield row, False
+        elif row[1:4] != first[1:4]:
+            yield row, True
 
-    def runs(doc, mark, at, h1=None, h2=None) -> pa.RecordBatch:
-        none = pa.nulls(len(doc), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), pa.array(mark, pa.int32()), pa.array(at, pa.int64()), none if h1 is None else pa.array(h1), none if h2 is None else pa.array(h2)],
-            ["doc", "mark", "at", "h1", "h2"],
-        )
+
+def _compare(batches: Iterator[pa.RecordBatch], length: int, block: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Find repeated windows among stretches sorted by anchor, piece and place, a block of whole anchors at a time.
+
+    Repeated windows have no ``piece``. The stretches of an anchor with over three blocks of different ones are passed
+    on in parts that are still to be compared, see ``_parts``.
+    """
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"anchor": pa.int64(), "doc": pa.int64(), "mark": pa.int32(), "at": pa.int64(), "piece": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     def sort_out(group: list[tuple]) -> pa.RecordBatch:
-        group = sorted({row[:4]: row for row in group}.values(), key=lambda row: row[1:4])  # repeated rows count once
+        group = sorted(group, key=lambda row: row[1:4])
         sizes = np.array([len(row[4]) + 1 for row in group])
         begin = np.cumsum(sizes) - sizes
         repeated = repeated_windows([row[4] for row in group], length)
         edges = np.diff(np.concatenate([[0], repeated.view(np.int8), [0]]))
         starts, ends = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
         owner = np.searchsorted(begin, starts, "right") - 1
-        doc, mark, at = (np.array([row[i] for row in group], np.int64)[owner] for i in (1, 2, 3))
-        return runs(doc, mark.astype(np.int32), ((at >> 8) + starts - begin[owner]) << 8 | ends - starts)
+        at = np.array([row[3] for row in group], np.int64)[owner]
+        at = ((at >> 8) + starts - begin[owner]) << 8 | ends - starts
+        return table([(*group[i][:3], run, None) for i, run in zip(owner.tolist(), at.tolist(), strict=True)])
 
-    def pass_on(group: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for _, doc, mark, at, piece in group:
-            text = np.frombuffer(piece, np.uint8)
-            n = len(text) - length + 1
-            one = _hashes(text, length).view(np.int64)
-            two = _hashes(text[::-1], length)[::-1].view(np.int64)
-            yield runs([doc] * n, [mark] * n, ((at >> 8) + np.arange(n)) << 8 | 1, one, two)
+    def pass_on(group: list[tuple]) -> pa.RecordBatch:
+        parts = sorted(_parts(group, length, width), key=lambda row: (row[0], row[4], *row[1:4]))
+        return table([(*row[:4], None) if copy else row for row, copy in _with_copies(parts)])
 
+    copies: list[tuple] = []
     done: list[tuple] = []  # rows of whole anchors
     own: list[tuple] = []  # rows of the present one
-    done_bytes, own_bytes, crowded = 0, 0, False
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if own and own[0][0] != row[0]:
-                if not crowded:
-                    done += own
-                    done_bytes += own_bytes
-                own, own_bytes, crowded = [], 0, False
-            if done and done_bytes + own_bytes > block:
-                yield sort_out(done)
-                done, done_bytes = [], 0
-            if crowded:
-                yield from pass_on([row])
-                continue
-            own.append(row)
-            own_bytes += len(row[4])
-            if own_bytes > 3 * block:
-                yield from pass_on(own)
-                own, crowded = own[:1], True
-    if not crowded:
+    anchor, done_bytes, own_bytes, crowded = None, 0, 0, False
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    for row, copy in _with_copies(rows):
+        if copy:
+            copies.append((*row[:4], None))
+            if len(copies) == 50_000:
+                yield table(copies)
+                copies = []
+            continue
+        if row[0] != anchor:
+            if crowded and own:
+                yield pass_on(own)
+            elif own:
+                done += own
+                done_bytes += own_bytes
+            anchor, own, own_bytes, crowded = row[0], [], 0, False
+        own.append(row)
+        own_bytes += len(row[4])
+        if done and done_bytes + own_bytes > block:
+            yield sort_out(done)
+            done, done_bytes = [], 0
+        if own_bytes > 3 * block:
+            yield pass_on(own)
+            own, own_bytes, crowded = [], 0, True
+    if crowded and own:
+        yield pass_on(own)
+    elif own:
         done += own
     if done:
         yield sort_out(done)
+    if copies:
+        yield table(copies)
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -353,21 +404,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, block: int = BLO
         .select("doc", "mark", "text", "asked")
         .mapInArrow(partial(_cut, length=length), "anchor bigint, doc bigint, mark int, at bigint, piece binary")
     )
-    compared = stored(
-        pieces.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_compare, length=length, block=block), "doc bigint, mark int, at bigint, h1 bigint, h2 bigint"),
-        "compared-stretches",
-    )
-    single = compared.filter("h1 IS NOT NULL")
-    earliest = single.groupBy("h1", "h2").agg(F.min(F.struct("doc", "mark", "at")).alias("earliest"))
-    later = single.join(earliest, ["h1", "h2"]).filter(F.struct("doc", "mark", "at") > F.col("earliest"))
-    gone = (
-        judged.filter("whole").select("doc", "mark", "at")
-        .unionByName(compared.filter("h1 IS NULL").select("doc", "mark", "at"))
-        .unionByName(later.select("doc", "mark", "at"))
-        .groupBy("doc", "mark").agg(F.collect_list("at").alias("gone"))
-    )
+    gone = judged.filter("whole").select("doc", "mark", "at")
+    width = GRAM
+    while True:
+        compared = stored(
+            pieces.repartition("anchor")
+            .sortWithinPartitions("anchor", "piece", "doc", "mark", "at")
+            .mapInArrow(partial(_compare, length=length, block=block, width=width), pieces.schema),
+            "compared-stretches",
+        )
+        gone = gone.unionByName(compared.filter("piece IS NULL").select("doc", "mark", "at"))
+        pieces = compared.filter("piece IS NOT NULL")
+        if pieces.isEmpty():
+            break
+        # Parts of width 1 are single windows named after all their bytes, so no name has many different ones.
+        width = max(width // 4, 1)
+    gone = gone.groupBy("doc", "mark").agg(F.collect_list("at").alias("gone"))
     return (
         texts.join(gone, ["doc", "mark"], "left")
         .select("doc_id", "text", "gone")

@@ -92,6 +92,16 @@ def test_repeated_strings(spark, rows, block):
     assert by_id((*r[:4], bytes(r.kept)) for r in found.collect()) == by_id(wanted[row] for row in texts)
 
 
+def test_repeated_strings_around_one_crowded_anchor(spark):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(160))
+    around = lambda: "".join(rng.choice("xyz") for _ in range(rng.randrange(90)))
+    texts = [(i, around() + passage[rng.randrange(40) : 160 - rng.randrange(40)] + around()) for i in range(300)]
+    found = remove_repeated_strings(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3), block=100)
+    wanted = brute_removal(texts, 100)
+    assert by_id((*r[:4], bytes(r.kept)) for r in found.collect()) == by_id(wanted.values())
+
+
 def test_repeated_windows_of_random_pieces():
     rng = random.Random(4)
     base = bytes(rng.choice(b"ab") for _ in range(300))
