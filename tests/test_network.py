@@ -157,6 +157,24 @@ def test_regions(spark, network, fresh_dir):
     assert found == {v: region(v) for v in vertices} and len(set(found.values())) >= 4
 
 
+@pytest.mark.parametrize("at_once", [20, 2])
+def test_ranks_without_a_file(spark, network, fresh_dir, at_once):
+    _, lines, *_ = network
+    write_lines(spark, fresh_dir, lines[:25])
+    # Made-up mirrors: "c" only names pages of its own, "d" has no valid line.
+    rows = [(100 + i, "ab"[i % 2], line) for i, line in enumerate(lines[25:])] + [(200, "c", "900\t{'901': 9}"), (201, "c", "902\t{'901': 9}"), (202, "d", "x")]
+    spark.createDataFrame(rows, "line_no bigint, file_name string, value string").write.parquet(f"{fresh_dir}/mirror_lines.parquet")
+    held = [("test-0000.txt", line) for line in lines[:25]] + [row[1:] for row in rows]
+    whole = brute.pagerank(*brute.graph_of([line for _, line in held]), 10)
+    top = sorted(whole, key=lambda v: (-round(whole[v], 10), v))[:20]
+    found = {(r.file_name, r.id): r for r in dump_reports.rank_gain_by_file(spark, fresh_dir, at_once=at_once).collect()}
+    assert set(found) == {(name, v) for name in {name for name, _ in held} for v in top} and ("c", 901) in found
+    for (name, v), row in found.items():
+        without = brute.pagerank(*brute.graph_of([line for other, line in held if other != name]), 10).get(v, 0)
+        assert (row.rank, row.rank_without) == pytest.approx((whole[v], without), abs=1e-12)
+        assert row.fall == pytest.approx(whole[v] - without, abs=2e-10)
+
+
 def test_title_index(spark, network):
     folder, _, vertices, *_ = network
     # Made-up titles: words that differ in case and in how accents are composed, words without letters, a repeated word.
