@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import brute
+import pyarrow as pa
 from samples import data_dir, write_lines
 from pyspark.sql import functions as F
 
+from linkweave.functions.adjacency import _plain_lines
 from linkweave.plans import link_reports as lr
 from linkweave.sources import link_dump
 
@@ -84,3 +86,12 @@ def test_long_line_parses_in_linear_time(spark, fresh_dir):
     write_lines(spark, fresh_dir, [f"5\t{{{links}, '3': 99}}"])
     row = lr.parse_adjacency_lines(spark, fresh_dir).select("id", F.size("links").alias("n"), "links").first()
     assert row["n"] == 20000 and row["links"][3] == 99
+
+
+def test_usual_lines_are_read_in_batches():
+    lines = ["17\t{'92': 3, '4': 1}", "18\t{}", "19\t{'5': 1, '5': 2}", None, "20\t{'05': 1, '5': 2}", "21\t{'4': 0}", " 22\t{'4': 1}", "23\t{'4': 1}\n"]
+    found = _plain_lines(pa.array(lines)).to_pylist()
+    links = lambda **counts: [{"dst": int(key[1:]), "cnt": count} for key, count in counts.items()]
+    assert found[:3] == [{"id": 17, "entries": links(_4=1, _92=3)}, {"id": 18, "entries": []}, {"id": 19, "entries": links(_5=2)}]
+    assert all(row["id"] is None for row in found[3:])  # these take a closer look
+    assert _plain_lines(pa.array([], pa.string())).to_pylist() == []
