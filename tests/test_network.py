@@ -11,6 +11,8 @@ import brute
 import pytest
 from samples import write_lines
 
+from linkweave.operators import paths
+from linkweave.operators.graph import graph_from_edges
 from linkweave.plans import dump_reports
 from linkweave.plans import link_reports as lr
 from linkweave.plans import network_reports as nr
@@ -189,3 +191,14 @@ def test_title_index(spark, network):
     found = dump_reports.title_search_index(spark, folder).collect()
     assert {(r.word, r.page_id, r.pos) for r in found} == wanted and len(found) == len(wanted) == 11
     assert all(r.rank == pytest.approx(ranks[r.page_id]) for r in found)
+
+
+def test_only_pages_that_can_be_in_the_top_are_estimated(spark, fresh_dir):
+    # Pages 1 to 3 link to 30, 20 and 10 others; a chain of 100 pages, which reach two each, links to none of them.
+    hubs = [(hub, 1000 * hub + i) for hub, links in ((1, 30), (2, 20), (3, 10)) for i in range(links)]
+    edges = spark.createDataFrame([*hubs, *((i, i + 1) for i in range(100, 200))], "src bigint, dst bigint")
+    graph = graph_from_edges(edges)
+    estimated = {r.id: r.reach for r in paths.farthest_reaching(graph, 3).collect()}
+    assert estimated == {1: 30, 2: 20, 3: 10}
+    every = {r.id: r.reach for r in paths.two_link_reach(graph).collect()}
+    assert len(every) == graph.vertices.count() and estimated.items() <= every.items()
