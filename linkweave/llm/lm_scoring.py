@@ -4,11 +4,12 @@ Every word is also a context, a restaurant of the Chinese restaurant process: it
 it, and each of its tables sends one customer on to the parent that all contexts share. Gibbs sweeps sample the
 seating, and predictive probabilities are averaged over the sweeps. All words never seen are one more dish of the parent.
 
-Both the pairs and the words stay in distributed tables that grow with the corpus. A pair seen once has a single table
-in every sweep and says no more than its word, so it only counts for its context and its parent; those counts follow
-from the words' own and the pairs seen more often, which alone are stored. A pair that isn't stored has the
-probability of its word in the parent times what its context leaves to the parent. So a text's score is a sum over its
-words, and a gain for each of its stored pairs; one join on hashes finds both.
+Both the pairs and the words stay in distributed tables that grow with the corpus. A text's score is a sum over its
+words, and a gain for each of its pairs that was seen in learning; one join on hashes finds both.
+
+Most pairs are seen once, and each of these has a single table in every sweep. When a text that was learned from is scored,
+its pairs that aren't stored must be such pairs. If all tasks hold the weights of both words, the gain follows from these.
+So only those pairs seen once are stored that other texts ask for, or that have a word which tasks do not hold.
 
 Nearly every pair of a corpus is seen once. So that Spark needn't handle a row for each, tasks exchange them in blocks, one
 for each range of hashes, and count or look up a whole range at once. The number of ranges grows with the corpus.
@@ -31,12 +32,14 @@ from linkweave.llm.tables import Tables, broadcast_if_small, texts_in_python
 
 # Words and pairs whose weights every task holds; it only saves shuffling the frequent ones.
 HELD_TERMS = 400_000
+# Frequent words whose weights every task holds, from which it tells the gain of a pair seen once.
+COMMON_WORDS = 300_000
 # Tokens handled at once, and distinct words a task remembers before it starts afresh.
 CHUNK = 1 << 19
 MEMORY = 300_000
 STRENGTH = 1.0
 # Text behind one range of hashes, which a task handles as a whole, and the fewest ranges.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 16 << 20
 LEAST_RANGES = 16
 
 
@@ -94,6 +97,12 @@ def _unpacked(blocks: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts, axis=1) if parts else np.zeros((3, 0), np.int64)
 
 
+def _places(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``sought`` is in the sorted ``keys``, and whether it is there at all."""
+    place = np.searchsorted(keys, sought).clip(0, max(0, len(keys) - 1))
+    return place, keys[place] == sought if len(keys) else np.zeros(len(sought), bool)
+
+
 class Draws:
     """Even draws from 0 to 1 that depend on the keys alone, not on how rows are dealt to tasks."""
 
@@ -155,6 +164,32 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield np.concatenate(held), np.array(sizes), others
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for word, _, _ in _chunks(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.unique(word, return_counts=True)], ["word", "n"])
+
+
+def common_words(texts: DataFrame, ranges: int) -> np.ndarray:
+    """Sorted hashes of the words that are most frequent in a part of the texts as large as four ranges.
+
+    Which words these are decides where the gain of a pair is computed, not what it is.
+    """
+    part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ranges)) < 4)
+    counted = part.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.sort(counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word").toArrow()["word"].to_numpy())
+
+
+def _ask(batches: Iterator[pa.RecordBatch], ranges: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Blocks of the pairs of ``common`` words, counted as 0."""
+    for word, _, _ in _chunks(batches):
+        known = _places(common, word)[1]
+        context, before = np.append(END, word[:-1]), np.append(_places(common, np.array([END]))[1], known[:-1])
+        context, word = context[known & before], word[known & before]
+        _, at = np.unique(pair_keys(context, word), return_index=True)
+        numbers, blocks = _blocks(pair_keys(context[at], word[at]), ranges, context[at], word[at], np.zeros(len(at), np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([False] * len(blocks)), pa.array(blocks, pa.binary())], ["range", "single", "block"])
+
+
 def _count(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """Blocks of counted pairs, and of counted words, which are ``single``."""
     for word, _, _ in _chunks(batches):
@@ -165,17 +200,23 @@ def _count(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array([bool(single)] * len(blocks)), pa.array(blocks, pa.binary())], ["range", "single", "block"])
 
 
-def _merge_counts(table: pa.Table) -> pa.Table:
-    """Add up the counts of one range: words, without a ``word`` beside their ``context``, and pairs seen twice or more."""
+def _merge_counts(table: pa.Table, common: np.ndarray) -> pa.Table:
+    """Add up the counts of one range: words, without a ``word`` beside their ``context``, and pairs.
+
+    A pair seen once is left to those who hold the weights of its words if both are ``common`` and no other text asks for it.
+    """
     single = table["single"][0].as_py()
     context, word, n = _unpacked(table["block"])
     key = context if single else pair_keys(context, word)
     order = np.argsort(key)
     first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
-    n = np.add.reduceat(n[order], first)
-    kept = n > (0 if single else 1)
-    at, n = order[first[kept]], n[kept]
-    return pa.table({"context": context[at], "word": pa.nulls(len(at), pa.int64()) if single else pa.array(word[at]), "n": n})
+    n = n[order]
+    asked, n = np.minimum.reduceat(n, first) == 0, np.add.reduceat(n, first)
+    at = order[first]
+    implied = np.zeros(len(at), bool) if single else _places(common, context[at])[1] & _places(common, word[at])[1]
+    kept = (n > 1) | (n == 1) & (asked | ~implied)
+    at, n, implied = at[kept], n[kept], implied[kept]
+    return pa.table({"context": context[at], "word": pa.nulls(len(at), pa.int64()) if single else pa.array(word[at]), "n": n, "implied": implied})
 
 
 def _seat(batches: Iterator[pa.RecordBatch], cut: float, sweep: int) -> Iterator[pa.RecordBatch]:
@@ -199,13 +240,15 @@ def _discount(once: int, twice: int) -> float:
 class Model:
     """``words``: ``word, n, left`` (weight a context leaves to the parent) ``, p`` (probability in the parent).
 
-    ``pairs``, seen twice or more: ``context, word, n, own`` (weight of the pair itself). The probability of a word after
-    a context is (own + left * p) / (``STRENGTH`` + n of the context). ``unseen`` is the parent's probability of any new
-    word. All weights are averages over the sweeps.
+    ``pairs``: ``context, word, n, own`` (weight of the pair itself) ``, implied`` (whether both words are common). The
+    probability of a word after a context is (own + left * p) / (``STRENGTH`` + n of the context). ``once`` is the own
+    weight of a pair seen once. ``unseen`` is the parent's probability of any new word. All weights are averages over the
+    sweeps.
     """
 
     words: DataFrame
     pairs: DataFrame
+    once: float
     unseen: float
     train_tokens: int
     distinct: int
@@ -225,8 +268,8 @@ def _parent(words: DataFrame, pairs: DataFrame, cut: float, sweep: int, tables:
         .unionByName(given(contexts, "context", paired=F.col("n"), opened=F.col("tables")))
         .unionByName(given(dishes, "word", paired_after=F.col("n"), guests=F.col("tables")))
         .groupBy("word").agg(*(F.sum(name).alias(name) for name in sums))
-        # Pairs seen once have a table each, for the context as for the word.
-        .select("word", "n", "lefts", "ps", (STRENGTH + F.col("n") - F.col("paired") + cut * F.col("opened")).alias("left"), (F.col("n") - F.col("paired_after") + F.col("guests")).alias("customers"))
+        # Pairs seen once, which ``pairs`` leaves out, have a table each, for the context as for the word.
+        .select("word", "n", "lefts", "ps", (STRENGTH + cut * (F.col("n") - F.col("paired") + F.col("opened"))).alias("left"), (F.col("n") - F.col("paired_after") + F.col("guests")).alias("customers"))
     )
     guests, kinds, once, twice = served.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count("word"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     top_cut = _discount(once, twice)
@@ -247,13 +290,22 @@ def _with_pull(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.join(left, "context").join(p, "word").withColumn("pull", F.col("left") * F.col("p")).drop("left", "p")
 
 
-def fit(texts: DataFrame, sweeps: int = 2, tables: Tables | None = None) -> Model:
-    """Learn from the one column of ``texts``; its weights are averages over the ``sweeps``."""
-    tables = tables or Tables(texts.sparkSession, "language-model")
-    blocks = texts.mapInArrow(partial(_count, ranges=_ranges(texts)), "range int, single boolean, block binary")
-    counts = tables.store(blocks.groupBy("range", "single").applyInArrow(_merge_counts, "context bigint, word bigint, n bigint"))
+def fit(texts: DataFrame, sweeps: int = 2, tables: Tables | None = None, others: DataFrame | None = None, common: np.ndarray | None = None) -> Model:
+    """Learn from the one column of ``texts``; its weights are averages over the ``sweeps``.
+
+    Pairs of ``common`` words that are seen once are only stored if they occur in the ``others`` too.
+    """
+    tables, ranges = tables or Tables(texts.sparkSession, "language-model"), _ranges(texts)
+    common = np.zeros(0, np.int64) if common is None else common
+    kind = "range int, single boolean, block binary"
+    blocks = texts.mapInArrow(partial(_count, ranges=ranges), kind)
+    if others is not None:
+        blocks = blocks.unionByName(others.mapInArrow(partial(_ask, ranges=ranges, common=common), kind))
+    merge = partial(_merge_counts, common=common)
+    first = len(tables.paths) + 1
+    counts = tables.store(blocks.groupBy("range", "single").applyInArrow(lambda table: merge(table), "context bigint, word bigint, n bigint, implied boolean"))
     words = counts.filter("word IS NULL").select(F.col("context").alias("word"), "n", F.lit(0.0).alias("lefts"), F.lit(0.0).alias("ps"))
-    pairs = counts.filter("word IS NOT NULL").select("context", "word", F.col("n"), F.lit(1).cast("bigint").alias("tables"), F.lit(0).cast("bigint").alias("total"))
+    pairs = counts.filter("word IS NOT NULL AND n > 1").select("context", "word", "n", "implied", F.lit(1).cast("bigint").alias("tables"), F.lit(0).cast("bigint").alias("total"))
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     paired, twice = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
     cut, unseen = _discount(train_tokens - paired, twice), 0.0
@@ -264,20 +316,27 @@ def fit(texts: DataFrame, sweeps: int = 2, tables: Tables | None = None) -> Mode
         pairs = tables.store(seated.withColumn("total", F.col("total") + F.col("tables")))
         words, new = _parent(words, pairs, cut, sweep, tables)
         unseen += new / sweeps
-        tables.keep_last(3)  # the pairs, and the two that the words are read from
+        tables.keep_last(3, first=first)  # the pairs, and the two that the words are read from; and the counts
     mean = words.select("word", "n", (F.col("lefts") / sweeps).alias("left"), (F.col("ps") / sweeps).alias("p"))
-    return Model(mean, pairs.select("context", "word", "n", (F.col("n") - cut * F.col("total") / sweeps).alias("own")), unseen, train_tokens, distinct)
+    weighed = pairs.select("context", "word", "n", (F.col("n") - cut * F.col("total") / sweeps).alias("own"), "implied")
+    # In every sweep a pair seen once has one table, so it needs no seating.
+    once = counts.filter("word IS NOT NULL AND n = 1").select("context", "word", "n", F.lit(1 - cut).alias("own"), "implied")
+    return Model(mean, weighed.unionByName(once), 1 - cut, unseen, train_tokens, distinct)
 
 
 def _terms(model: Model) -> DataFrame:
-    """What a word or a stored pair adds to a text: ``key, n, known, base, score``."""
+    """What a word or a stored pair adds to a text: ``key, n, known, base, score``.
+
+    ``implied`` is what a task has added for the pair already, if it took it for one seen once.
+    """
     base = F.log10((F.col("n") + 1) / F.lit(float(model.train_tokens + model.distinct + 1)))
     # A text's words are also its contexts, so what a context leaves to the parent is added with the word.
     score = F.log10("p") + F.log10(F.col("left") / (STRENGTH + F.col("n")))
-    words = model.words.select(F.col("word").alias("key"), "n", F.lit(1).alias("known"), base.alias("base"), score.alias("score"))
+    words = model.words.select(F.col("word").alias("key"), "n", F.lit(1).alias("known"), base.alias("base"), score.alias("score"), F.lit(0.0).alias("implied"))
     gain = F.log10(1 + F.col("own") / F.col("pull"))
+    taken = F.when(F.col("implied"), F.log10(1 + model.once / F.col("pull"))).otherwise(0.0)
     pairs = _with_pull(model.pairs, model.words).select(
-        pair_key("context", "word").alias("key"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("score")
+        pair_key("context", "word").alias("key"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("score"), taken.alias("implied")
     )
     return words.unionByName(pairs)
 
@@ -285,8 +344,12 @@ def _terms(model: Model) -> DataFrame:
 SUMS = {"row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
 
 
-def _score(batches: Iterator[pa.RecordBatch], keys: np.ndarray, weights: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
-    """A row of sums for each text, in any range, and blocks of the terms that the task does not hold: term, text, times."""
+def _score(batches: Iterator[pa.RecordBatch], keys: np.ndarray, weights: np.ndarray, common: np.ndarray, left: np.ndarray, p: np.ndarray, once: float, ranges: int) -> Iterator[pa.RecordBatch]:
+    """A row of sums for each text, in any range, and blocks of the terms that the task does not hold: term, text, times.
+
+    The number of a ``row`` is odd if it was learned from. Its pairs of ``common`` words are first taken for pairs seen once.
+    """
+    start = _places(common, np.array([END]))
     schema = pa.schema([("range", pa.int32()), *SUMS.items(), ("block", pa.binary())])
 
     def out(n: int, **columns) -> pa.RecordBatch:
@@ -296,9 +359,12 @@ def _score(batches: Iterator[pa.RecordBatch], keys: np.ndarray, weights: np.ndar
         rows = np.array([row for row, _ in others], np.int64)
         text = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
         key = np.concatenate([word, pair_keys(np.append(END, word[:-1]), word)])
-        place = np.searchsorted(keys, key).clip(0, max(0, len(keys) - 1))
-        held = keys[place] == key if len(keys) else np.zeros(len(key), bool)
-        known, base, score = (np.bincount(text[held], column[place[held]], len(sizes)).astype(float) for column in weights)
+        place, held = _places(keys, key)
+        known, base, score, implied = (np.bincount(text[held], column[place[held]], len(sizes)).astype(float) for column in weights)
+        at, there = _places(common, word)
+        before, both = np.append(start[0], at[:-1]), np.append(start[1], there[:-1]) & there & (np.repeat(rows, sizes) % 2 == 1)
+        gain = np.log10(1 + once / (left[before[both]] * p[at[both]]))
+        score += np.bincount(text[: len(word)][both], gain, len(sizes)) - rows % 2 * implied
         ids = [doc_id for _, doc_id in others]
         yield out(len(rows), range=rows % ranges, row=rows, doc_id=ids, n_tokens=sizes, known=known.astype(np.int64), base=base, score=score)
         text, key = text[~held], key[~held]
@@ -315,11 +381,11 @@ def _look_up(texts: pa.Table, terms: pa.Table) -> pa.Table:
     keys = terms["key"].to_numpy()
     order = np.argsort(keys)
     keys = keys[order]
-    place = np.searchsorted(keys, key).clip(0, max(0, len(keys) - 1))
-    found = keys[place] == key if len(keys) else np.zeros(len(key), bool)
+    place, found = _places(keys, key)
     place, times = order[place[found]], times[found]
     rows, text = np.unique(row[found], return_inverse=True)
-    known, base, score = (np.bincount(text, times * terms[name].to_numpy()[place], len(rows)) for name in ("known", "base", "score"))
+    known, base, score, implied = (np.bincount(text, times * terms[name].to_numpy()[place], len(rows)) for name in ("known", "base", "score", "implied"))
+    score = score - rows % 2 * implied
     added = [rows, pa.nulls(len(rows), pa.int64()), np.zeros(len(rows), np.int64), known.astype(np.int64), base.astype(float), score.astype(float)]
     return pa.concat_tables([ready, pa.table([pa.array(column) for column in added], schema=ready.schema)])
 
@@ -334,7 +400,12 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
     with add-one smoothing), ``score``.
     """
     docs, tables = texts_in_python(docs), Tables(docs.sparkSession, "language-model")
-    model = fit((docs.filter(learn_from) if learn_from is not None else docs).select("text"), tables=tables)
+    learned = F.coalesce(learn_from, F.lit(False)) if learn_from is not None else F.lit(True)
+    learning, ranges = docs.filter(learned).select("text"), _ranges(docs)
+    common = common_words(learning, ranges)
+    model = fit(learning, tables=tables, others=docs.filter(~learned).select("text"), common=common)
+    weighed = model.words.join(F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": common}))), "word").select("word", "left", "p").toArrow().sort_by("word")
+    common, left, p = (weighed[name].to_numpy() for name in weighed.column_names)
     terms = tables.store(_terms(model))
     tables.keep_last(1)
 
@@ -345,15 +416,16 @@ def score_texts(docs: DataFrame, learn_from: Column | None = None) -> DataFrame:
         if room < 0:
             break
         least = row.level
-    held = terms.filter(level >= least).select("key", "known", "base", "score").toArrow()
+    held = terms.filter(level >= least).select("key", "known", "base", "score", "implied").toArrow()
     keys, *weights = (held[name].to_numpy() for name in held.column_names)
     order = np.argsort(keys)
 
-    ranges, sums = _ranges(docs), "row bigint, doc_id bigint, n_tokens bigint, known bigint, base double, score double"
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        partial(_score, keys=keys[order], weights=np.array(weights, np.float64)[:, order], ranges=ranges), f"range int, {sums}, block binary"
+    sums = "row bigint, doc_id bigint, n_tokens bigint, known bigint, base double, score double"
+    row = 2 * F.monotonically_increasing_id() + learned.cast("int")
+    parts = docs.select(row.alias("row"), F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        partial(_score, keys=keys[order], weights=np.array(weights, np.float64)[:, order], common=common, left=left, p=p, once=model.once, ranges=ranges), f"range int, {sums}, block binary"
     )
-    rest = terms.filter(level < least).select(range_column("key", ranges).alias("range"), "key", "known", "base", "score")
+    rest = terms.filter(level < least).select(range_column("key", ranges).alias("range"), "key", "known", "base", "score", "implied")
     found = parts.groupBy("range").cogroup(rest.groupBy("range")).applyInArrow(_look_up, sums)
     sums = found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in ("n_tokens", "known", "base", "score")))
     new = F.col("n_tokens") - F.col("known")

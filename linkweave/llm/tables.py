@@ -38,10 +38,10 @@ class Tables:
         df.write.parquet(self.paths[-1])
         return self.spark.read.schema(df.schema).parquet(self.paths[-1])
 
-    def keep_last(self, count: int) -> None:
-        """Remove all tables but the ``count`` stored last."""
+    def keep_last(self, count: int, first: int = 0) -> None:
+        """Remove all tables but the ``count`` stored last and the ``first`` ones."""
         for i, path in enumerate(self.paths[: len(self.paths) - count]):
-            if path:
+            if path and i >= first:
                 remove_made(self.spark, path)
                 self.paths[i] = None
 

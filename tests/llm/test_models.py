@@ -103,6 +103,23 @@ def test_rare_words_are_learned_in_context(spark):
     assert all(found[10_000 + i] > found[20_000 + i] + 2 for i in range(50))
 
 
+def test_pairs_seen_once_count(spark):
+    # Made-up words: each pair "a<i> b<i>" is learned once; the texts from 1000 on repeat it or mix it up.
+    rows = [(i, f"a{i % 50}xx b{(i + i // 50) % 50}xx") for i in range(500)]
+    rows += [(1000 + i, f"a{i}xx b{i}xx") for i in range(50)] + [(2000 + i, f"a{i}xx b{(i + 20) % 50}xx") for i in range(50)]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 500).collect()}
+    assert sum(found[1000 + i] - found[2000 + i] for i in range(50)) > 50 * 0.05
+    assert all(found[i] == pytest.approx(found[1000 + i]) for i in range(50))
+
+
+@pytest.mark.parametrize("common", [0, 20])
+def test_scores_do_not_depend_on_which_words_are_common(docs, monkeypatch, common):
+    scored = lambda: sorted((r.doc_id or -1, r.n_tokens, round(r.score, 6)) for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect())
+    whole = scored()
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", common)
+    assert scored() == whole
+
+
 @pytest.mark.parametrize("held", [0, 20])
 def test_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch, held):
     whole = score_texts(docs).collect()
