@@ -65,7 +65,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts; ``pieces`` joins the documents' columns, and ``text`` is what the pieces decode to."""
     vocabulary = Vocabulary.load()
-    decoded = decode_pieces(encode_texts(docs, vocabulary, keep=docs.columns), vocabulary)
+    # In one pass, every core would run a Python process for each of the two.
+    encoded = stored(encode_texts(docs, vocabulary, keep=docs.columns), "encoded-documents")
+    decoded = decode_pieces(encoded, vocabulary)
     return decoded.select(*(name for name in docs.columns if name != "pieces"), "pieces")
 
 

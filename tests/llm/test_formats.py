@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import as_pieces
 from linkweave.llm.preference_format import render_preferences, split_preferences
 from linkweave.llm.sentencepiece_codec import Encoder, Vocabulary, decode_pieces, encode_texts
 from linkweave.llm.sharding import assign_shards, write_shards
@@ -48,6 +49,11 @@ def test_every_text_survives(docs, nothing, rows, vocabulary, spark):
     assert decode_pieces(encode_texts(nothing, vocabulary), vocabulary).count() == 0
 
 
+def test_encoding_and_decoding_are_separate_passes(docs, spark):
+    plan = as_pieces(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_a_small_vocabulary():
     vocabulary = Vocabulary({300: " a", 301: "b", 302: "ab", 303: " "}, {300: -1.0, 301: -1.0, 302: -1.5, 303: -3.0}, list(range(256)))
     codec, decode = Encoder(vocabulary), vocabulary.decoder()
