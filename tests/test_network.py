@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from unicodedata import normalize
 
 import brute
 import pytest
 from samples import write_lines
 
-from linkweave.operators import paths
+from linkweave.operators import left_out, paths
 from linkweave.operators.graph import graph_from_edges
 from linkweave.plans import dump_reports
 from linkweave.plans import link_reports as lr
@@ -177,6 +178,16 @@ def test_ranks_without_a_file(spark, network, fresh_dir, at_once):
         assert row.fall == pytest.approx(whole[v] - without, abs=2e-10)
 
 
+def test_links_of_many_graphs_keep_small_numbers(spark, fresh_dir, monkeypatch):
+    # Every link has a column for each graph, and fractions there would take many times the room of counts.
+    monkeypatch.setattr(left_out, "new_run_dir", lambda *_: f"{fresh_dir}/run")
+    rows = [("a", 1, [(2, 1), (3, 2)]), ("b", 2, [(3, 1)])]
+    records = spark.createDataFrame(rows, "file_name string, id bigint, entries array<struct<dst: bigint, cnt: bigint>>")
+    assert left_out.ranks_without(records, ["a", "b"], 1).count() == 3
+    kept = [spark.read.parquet(str(path)) for path in Path(f"{fresh_dir}/run").iterdir()]
+    assert {kind for table in kept if "dst" in table.columns for _, kind in table.dtypes} == {"bigint"}
+
+
 def test_title_index(spark, network):
     folder, _, vertices, *_ = network
     # Made-up titles: words that differ in case and in how accents are composed, words without letters, a repeated word.
