@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.session import new_run_dir, remove_made
+from linkweave.session import new_run_dir, remove_made, store_table
 
 # ASCII white space: space and the controls from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -35,8 +35,7 @@ class Tables:
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back; it must not be lazy on tables that were removed."""
         self.paths.append(f"{self.folder}/{len(self.paths)}")
-        df.write.parquet(self.paths[-1])
-        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+        return store_table(df, self.paths[-1])
 
     def keep_last(self, count: int, first: int = 0) -> None:
         """Remove all tables but the ``count`` stored last and the ``first`` ones."""
